@@ -63,7 +63,7 @@ def align(
     matched = asof_backward(probes, lookback, ["variable"], ["value"], horizon_ns=horizon_ns)
     wide = matched.groupBy("ts_ns").pivot("variable", names).agg(F.first("value"))
     out = masters.join(wide, "ts_ns", "left")
-    return out.select("ts_ns", master_column, *[F.col(n).alias(alias) for n, alias in followers.items()])
+    return out.select("ts_ns", master_column, *[F.col(f"`{n}`").alias(alias) for n, alias in followers.items()])
 
 
 def latest_per_time(rows: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:

@@ -47,3 +47,48 @@ def interval_join(
     )
     running = points.join(checked_broadcast(open_ended), F.col(ts) >= F.col(start))
     return by_bucket.unionByName(running)
+
+
+def interval_semi_join(
+    points: DataFrame,
+    intervals: DataFrame,
+    ts: str = "ts_ns",
+    start: str = "start_ns",
+    end: str = "end_ns",
+    bucket_ns: int = NS_PER_DAY,
+) -> DataFrame:
+    """Points lying in at least one interval, each point once.
+
+    Closed intervals are listed per bucket as in :func:`interval_join` and
+    matched by a left-semi join, which never repeats a point.  Running
+    intervals (null end) all end at infinity, so together they cover
+    ``[least start, inf)``: one bound, computed from the small interval table.
+    """
+    closed = intervals.filter(F.col(end).isNotNull()).select(start, end)
+    listed = closed.withColumn(
+        "_b", F.explode(F.sequence(floor_div(F.col(start), bucket_ns), floor_div(F.col(end), bucket_ns)))
+    ).select(F.col("_b").alias("_ib"), F.col(start).alias("_is"), F.col(end).alias("_ie"))
+    open_from = intervals.filter(F.col(end).isNull()).agg(F.min(start)).first()[0]
+    keyed = points.withColumn("_b", floor_div(F.col(ts), bucket_ns))
+    cond = (F.col("_b") == F.col("_ib")) & (F.col(ts) >= F.col("_is")) & (F.col(ts) <= F.col("_ie"))
+    in_closed = keyed.join(checked_broadcast(listed), cond, "left_semi").drop("_b")
+    if open_from is None:
+        return in_closed
+    late = F.col(ts) >= F.lit(int(open_from))
+    not_late = keyed.filter(~late)
+    return not_late.join(checked_broadcast(listed), cond, "left_semi").drop("_b").unionByName(points.filter(late))
+
+
+def state_intervals(flags: DataFrame, value: str = "value", on: int = 1, ts: str = "ts_ns") -> DataFrame:
+    """``(start_ns, end_ns)``: each sample equal to ``on`` opens an interval ending at the next sample.
+
+    Consecutive openings are not merged; an opening with no later sample
+    gives no row.  The next sample is found by a forward as-of join keyed by
+    time bucket, so a long flag series is never sorted in one task.
+    """
+    from beamline.operators.asof import asof_forward
+
+    series = flags.select(F.lit(0).alias("_s"), F.col(ts).alias("ts_ns"))
+    opens = flags.filter(F.col(value) == F.lit(on)).select(F.lit(0).alias("_s"), F.col(ts).alias("ts_ns"))
+    nxt = asof_forward(opens, series.withColumn("_x", F.lit(1)), ["_s"], ["_x"], match_ts="end_ns", inclusive=False)
+    return nxt.filter(F.col("end_ns").isNotNull()).select(F.col("ts_ns").alias("start_ns"), "end_ns")

@@ -20,12 +20,12 @@ def _norm(v):
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
         return v
+    if hasattr(v, "asDict"):
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.asDict(recursive=False).items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
