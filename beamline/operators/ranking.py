@@ -78,3 +78,29 @@ def series_row_number(
         .withColumn(name, (F.col("_off") + F.col("_loc") + F.lit(start - 1)).cast("long"))
         .drop("_b", "_loc", "_off")
     )
+
+
+def series_prefix_sum(
+    df: DataFrame,
+    series: Sequence[str],
+    weight: str,
+    ts: str = "ts_ns",
+    name: str = "start",
+    bucket_ns: int = NS_PER_DAY,
+) -> DataFrame:
+    """Adds ``name`` = sum of ``weight`` over the series' earlier rows (by ``ts``, unique per series).
+
+    Computed as in :func:`series_row_number`: per-bucket totals, carried over
+    the buckets (a small summary), plus a running sum within the bucket.
+    """
+    keyed = df.withColumn("_b", floor_div(F.col(ts), bucket_ns))
+    summary = keyed.groupBy(*series, "_b").agg(F.sum(weight).alias("_n"))
+    before = Window.partitionBy(*series).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = summary.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    local = Window.partitionBy(*series, "_b").orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        keyed.withColumn("_loc", F.coalesce(F.sum(weight).over(local), F.lit(0)))
+        .join(checked_broadcast(offsets), [*series, "_b"])
+        .withColumn(name, (F.col("_off") + F.col("_loc")).cast("long"))
+        .drop("_b", "_loc", "_off")
+    )
