@@ -16,3 +16,19 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Functions of this package used in pandas UDFs are pickled by value.
+
+    Python workers then run them without the package being installed on the
+    executors; only NumPy, pandas and PyArrow need to be present there.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
