@@ -11,8 +11,9 @@ partitions by series *and* time bucket:
 2. A small summary holds each bucket's last sample.  Carried forward over
    the buckets of a series (one row per bucket, not per sample), it seeds
    probes whose bucket has no earlier sample.
-3. The seed is joined back on ``(series, bucket)``; a horizon bound nulls
-   matches that are too old.
+3. The seed is joined back on ``(series, bucket)``, the key the window
+   already partitioned the rows by, so the rows are not shuffled again; a
+   horizon bound nulls matches that are too old.
 
 Work per task is bounded by one bucket of one series; the summary grows with
 the time span, not with the sample count.  The result does not depend on
@@ -27,7 +28,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beamline.functions.times import NS_PER_DAY, floor_div
-from beamline.operators.joins import checked_broadcast
 
 
 def asof_backward(
@@ -87,7 +87,7 @@ def asof_backward(
         .join(probe_buckets, [*by, "_b"], "left_semi")
         .select(*by, "_b", "_seed")
     )
-    matched = in_bucket.join(checked_broadcast(seeds), [*by, "_b"], "left").withColumn(
+    matched = in_bucket.join(seeds, [*by, "_b"], "left").withColumn(
         "_m", F.coalesce(F.col("_hit"), F.col("_seed"))
     )
     if horizon_ns is not None:

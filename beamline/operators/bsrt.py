@@ -21,7 +21,7 @@ from beamline.functions.physics import beta_gamma
 from beamline.functions.times import NS_PER_S, to_ns
 from beamline.operators.calibration import attach_calibrations, calibration_samples
 from beamline.operators.fitting import fit_growth
-from beamline.operators.joins import checked_broadcast
+from beamline.operators.joins import materialized_broadcast
 
 ENERGY = "RING.ENERGY:E_GEV"
 BEAMS = ("B1", "B2")
@@ -178,7 +178,7 @@ def growth_fits(emit: DataFrame, t1: int, t2: int) -> DataFrame:
 def evaluate_fits(emit: DataFrame, fits: DataFrame) -> DataFrame:
     """Emittance rows inside their fit window scored against the fitted curve (fits with status ok)."""
     good = fits.filter(F.col("status") == "ok").select("beam", "slot", "plane", "t1_ns", "t2_ns", "t0_ns", "a", "tau")
-    rows = planes_long(emit).join(checked_broadcast(good), ["beam", "slot", "plane"]).filter(
+    rows = planes_long(emit).join(materialized_broadcast(good), ["beam", "slot", "plane"]).filter(
         (F.col("ts_ns") >= F.col("t1_ns")) & (F.col("ts_ns") <= F.col("t2_ns"))
     )
     t = (F.col("ts_ns") - F.col("t0_ns")).cast("double") / F.lit(float(NS_PER_S))
@@ -215,5 +215,5 @@ def select_slots(loaded: DataFrame, beam: str, n_smallest: int | None, t1: int,
         present = loaded.filter(F.col("beam") == beam).select("beam", "slot").distinct()
         ranked = present.withColumn("_r", F.dense_rank().over(Window.partitionBy("beam").orderBy("slot")))
         chosen = ranked.filter(F.col("_r") <= n_smallest).select("slot")
-        rows = rows.join(checked_broadcast(chosen), "slot", "left_semi")
+        rows = rows.join(materialized_broadcast(chosen), "slot", "left_semi")
     return rows.select("slot", "ts_ns", "emit_h", "emit_v")

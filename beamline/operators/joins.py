@@ -3,7 +3,11 @@
 A dimension table (catalog, entities, fills) is broadcast only after its row
 count has been measured against a bound; above the bound the join is a
 shuffle join, where adaptive execution splits skewed keys.  Probing a hot
-variable or entity through a broadcast keeps it off a single task.
+variable or entity through a broadcast keeps it off a single task.  A
+summary derived from the data is first checkpointed, so measuring it does
+not compute it twice.  Summaries keyed like a window's partitions (series
+and time bucket) need neither: they join the windowed rows without moving
+them.
 """
 
 from __future__ import annotations
@@ -26,6 +30,20 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def materialized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """A derived summary computed once, then broadcast if its row count is within the bound.
+
+    The summary is checkpointed to the session's shared checkpoint folder
+    (which cuts its lineage), so counting it and joining it do not compute
+    it twice.  Above the bound it is joined by shuffle.
+    """
+    from beamline.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    return checked_broadcast(saved, max_rows)
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from beamline.functions.times import NS_PER_HOUR, NS_PER_S, ns_to_day
 from beamline.operators.joins import checked_broadcast
+from beamline.session import checkpoint_root
 from beamline.operators.samples import VALUE_COLUMNS, dedup_samples
 
 LATE_NS = NS_PER_HOUR
@@ -125,6 +126,8 @@ def approx_distinct_values(readings: DataFrame, rsd: float = 0.01, exact_below:
     est = keyed.groupBy("variable", "day").agg(
         F.count("*").alias("n_rows"), F.approx_count_distinct("_v", rsd).alias("_est")
     )
+    checkpoint_root(readings.sparkSession)
+    est = est.checkpoint(eager=True)
     small = est.filter(F.col("_est") < exact_below).select("variable", "day")
     exact = (
         keyed.filter(F.col("_v").isNotNull())

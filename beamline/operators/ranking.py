@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beamline.functions.times import NS_PER_DAY, floor_div
-from beamline.operators.joins import checked_broadcast
 
 _LOCAL_BITS = 33
 
@@ -74,7 +73,7 @@ def series_row_number(
     local = Window.partitionBy(*series, "_b").orderBy(ts)
     return (
         keyed.withColumn("_loc", F.row_number().over(local))
-        .join(checked_broadcast(offsets), [*series, "_b"])
+        .join(offsets, [*series, "_b"])
         .withColumn(name, (F.col("_off") + F.col("_loc") + F.lit(start - 1)).cast("long"))
         .drop("_b", "_loc", "_off")
     )
@@ -100,7 +99,7 @@ def series_prefix_sum(
     local = Window.partitionBy(*series, "_b").orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
     return (
         keyed.withColumn("_loc", F.coalesce(F.sum(weight).over(local), F.lit(0)))
-        .join(checked_broadcast(offsets), [*series, "_b"])
+        .join(offsets, [*series, "_b"])
         .withColumn(name, (F.col("_off") + F.col("_loc")).cast("long"))
         .drop("_b", "_loc", "_off")
     )

@@ -26,12 +26,14 @@ SAMPLE_COLUMNS = ("variable", "ts_ns", "v_double", "v_long", "v_text")
 def name_selector(names: str | Sequence[str] | None, column: str = "variable", ignore_case: bool = False) -> Column:
     """Selects names by SQL LIKE pattern (a string) or exact list (a sequence).
 
-    ``None`` or ``'%'`` selects everything.  LIKE is case-sensitive unless
+    ``None`` or ``'%'`` selects everything; a Column is used as it is.  LIKE is case-sensitive unless
     ``ignore_case``; list items match exactly.
     """
     col = F.col(column)
     if names is None:
         return F.lit(True)
+    if isinstance(names, Column):
+        return names
     if isinstance(names, str):
         if ignore_case:
             return F.lower(col).like(names.lower())

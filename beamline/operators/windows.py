@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beamline.functions.times import NS_PER_S
-from beamline.operators.joins import checked_broadcast
+from beamline.operators.joins import materialized_broadcast
 from beamline.operators.ranking import series_row_number
 
 CHUNK_ROWS = 200_000
@@ -54,7 +54,7 @@ def moving_average(samples: DataFrame, n: int, origin_ns: int, value: str = "val
     )
     return (
         rolled.filter(~F.col("_halo"))
-        .join(checked_broadcast(counts), "variable")
+        .join(materialized_broadcast(counts), "variable")
         .filter(F.col("i") >= F.least(F.lit(n), F.col("_cnt")))
         .select("variable", F.col("ts_ns").alias("end_ns"), F.col("_t").alias("mean_ts_s"), F.col("_v").alias(value))
     )
@@ -95,7 +95,7 @@ def rebase_and_scale(samples: DataFrame, value: str = "value", max_exponent: int
     raw_e = F.floor(F.log10(F.col("_peak")))
     e = F.when((F.col("_peak") == 0) | (F.abs(raw_e) > max_exponent), F.lit(0)).otherwise(raw_e).cast("int")
     summary = summary.select("variable", "_first", e.alias("exponent"))
-    return samples.join(checked_broadcast(summary), "variable").select(
+    return samples.join(materialized_broadcast(summary), "variable").select(
         "variable", "ts_ns",
         ((F.col("ts_ns") - F.col("_first")).cast("double") / F.lit(float(NS_PER_S))).alias("rel_s"),
         "exponent",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beamline.functions.times import to_ns
 from beamline.operators import scans as ops
+from beamline.operators.samples import any_selector
 from beamline.plans.common import (
     DAY_T1, DAY_T2, ENERGY, INTENSITY, NS_365_DAYS, SAMPLES_SQL, SPAN_T1, SPAN_T2, sql_ns,
 )
@@ -15,9 +16,7 @@ from beamline.sources.tables import Tables
 def range_scan(spark: SparkSession, root: str) -> DataFrame:
     """RFX.% variables and the beam energy on 2017-12-20, both bounds inclusive."""
     readings = Tables(spark, root).readings
-    by_pattern = ops.range_scan(readings, "RFX.%", DAY_T1, DAY_T2)
-    by_list = ops.range_scan(readings, [ENERGY], DAY_T1, DAY_T2)
-    return by_pattern.unionByName(by_list)
+    return ops.range_scan(readings, any_selector(["RFX.%", [ENERGY]]), DAY_T1, DAY_T2)
 
 
 RANGE_SCAN_SQL = f"""

@@ -135,6 +135,17 @@ class Archive:
             "variable", "ts_ns", "received_ns", "v_double", "v_long", "v_text", "tier", "deleted_ns"
         )
 
+    @staticmethod
+    def _stored_days(spark: SparkSession, path: str) -> set[str]:
+        """Day partitions present under ``path``, listed through the cluster's file system."""
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return set()
+        names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+        return {n.split("=", 1)[1] for n in names if n.startswith("day=")}
+
     # -- writing -------------------------------------------------------------
 
     def _stage(self, df: DataFrame, partition: Sequence[str]) -> DataFrame:
@@ -177,10 +188,10 @@ class Archive:
         batch_id = batch_id or uuid.uuid4().hex
         good, bad = classify(batch, catalog)
         self._overwrite(bad.withColumn("batch", F.lit(batch_id)), self.quarantine_path, ["batch"])
-        good = good.withColumn("day", ns_to_day(F.col("ts_ns")))
-        staged = self._stage(good.withColumn("batch", F.lit(batch_id)), ["batch", "day"])
-        self._overwrite(staged, self.history_path, ["batch", "day"])
-        self.upsert(spark, staged.drop("batch"))
+        good = good.withColumn("batch", F.lit(batch_id)).withColumn("day", ns_to_day(F.col("ts_ns")))
+        self._overwrite(good, self.history_path, ["batch", "day"])
+        accepted = self.history(spark).filter(F.col("batch") == batch_id).drop("batch")
+        self.upsert(spark, accepted)
 
     def upsert(self, spark: SparkSession, rows: DataFrame) -> None:
         """Merges rows into the archive; for each key the winning row is kept."""
@@ -188,8 +199,16 @@ class Archive:
         days = [r["day"] for r in winners.select("day").distinct().collect()]
         if not days:
             return
+        new_rows = winners.select(*DATA_SCHEMA.fieldNames())
+        stored = self._stored_days(spark, self.data_path)
+        if not any(str(d) in stored for d in days):
+            # No touched day is stored yet: the winners are the new days as they are.
+            self._overwrite(new_rows, self.data_path, ["day"])
+            written = self._read(spark, self.data_path, DATA_SCHEMA).filter(F.col("day").isin(days))
+            self._overwrite(digests(written), self.digest_path, ["day"])
+            return
         existing = self._read(spark, self.data_path, DATA_SCHEMA).filter(F.col("day").isin(days))
-        merged = dedup_samples(existing.unionByName(winners.select(*DATA_SCHEMA.fieldNames())))
+        merged = dedup_samples(existing.unionByName(new_rows))
         self._write_days(spark, merged, days)
 
     def delete_variable(self, spark: SparkSession, name: str) -> None:
