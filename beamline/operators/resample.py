@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beamline.functions.times import bucket_start
-from beamline.operators.asof import asof_backward, interpolate_linear
 from beamline.operators.samples import in_window
 
 AGGREGATES = {
@@ -67,19 +66,60 @@ def resample_count_dense(samples: DataFrame, names: Sequence[str], t1: int, t2:
     )
 
 
+def grid_neighbours(samples: DataFrame, names: DataFrame, t1: int, t2: int, step_ns: int, horizon_ns: int) -> DataFrame:
+    """Per variable and grid point ``t1 + k*step < t2``: the latest sample at or before it and the earliest at or after it.
+
+    Samples are reduced, with map-side combining, to the first and last
+    sample of each ``(variable, grid cell)``; cells before the grid fold into
+    one, as do cells after it.  Neighbours are then carried along the grid
+    by windows over grid points only, so no per-sample sort happens and a
+    busy variable is pre-aggregated in every task.  Neighbours farther than
+    ``horizon_ns`` from the point are null.  Columns: ``variable, ts_ns,
+    t0, v0, t1, v1`` (before and after).
+    """
+    last_k = (t2 - 1 - t1) // step_ns
+    lo, hi = t1 - horizon_ns, t1 + last_k * step_ns + horizon_ns
+    cell = F.least(F.greatest(F.floor((F.col("ts_ns") - F.lit(t1)) / F.lit(step_ns)), F.lit(-1)), F.lit(last_k)).cast("long")
+    point = F.struct(F.col("ts_ns").alias("t"), F.col("value").alias("v"))
+    cells = (
+        samples.filter((F.col("ts_ns") >= lo) & (F.col("ts_ns") <= hi))
+        .groupBy("variable", cell.alias("k"))
+        .agg(F.min_by(point, F.col("ts_ns")).alias("_first"), F.max_by(point, F.col("ts_ns")).alias("_last"))
+    )
+    points = names.select("variable", F.explode(F.sequence(F.lit(-1).cast("long"), F.lit(last_k).cast("long"))).alias("k"))
+    g = F.lit(t1) + F.col("k") * F.lit(step_ns)
+    before = Window.partitionBy("variable").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("variable").orderBy("k").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    carried = points.join(cells, ["variable", "k"], "left").select(
+        "variable", "k", g.alias("ts_ns"), "_first",
+        F.last("_last", ignorenulls=True).over(before).alias("_prev"),
+        F.first("_first", ignorenulls=True).over(after).alias("_next"),
+    ).filter(F.col("k") >= 0)
+    prev = F.when(F.col("_first.t") == F.col("ts_ns"), F.col("_first")).otherwise(F.col("_prev"))
+    prev = F.when(prev["t"] >= F.col("ts_ns") - F.lit(horizon_ns), prev)
+    nxt = F.when(F.col("_next.t") <= F.col("ts_ns") + F.lit(horizon_ns), F.col("_next"))
+    return carried.select("variable", "ts_ns", prev["t"].alias("t0"), prev["v"].alias("v0"),
+                          nxt["t"].alias("t1"), nxt["v"].alias("v1"))
+
+
 def resample_repeat(samples: DataFrame, names: DataFrame, t1: int, t2: int, step_ns: int, horizon_ns: int) -> DataFrame:
     """Last known value at or before each grid point within the horizon, null if none."""
-    points = grid(names.select("variable"), t1, t2, step_ns)
-    out = asof_backward(points, samples, ["variable"], ["value"], horizon_ns=horizon_ns)
-    return out.select("variable", "ts_ns", "value")
+    n = grid_neighbours(samples, names, t1, t2, step_ns, horizon_ns)
+    return n.select("variable", "ts_ns", F.col("v0").alias("value"))
 
 
 def resample_interpolate(samples: DataFrame, names: DataFrame, t1: int, t2: int, step_ns: int, horizon_ns: int) -> DataFrame:
-    """Linear interpolation at each grid point between neighbours within the horizon."""
-    points = grid(names.select("variable"), t1, t2, step_ns)
-    return interpolate_linear(points, samples, ["variable"], "value", horizon_ns=horizon_ns, hold_ends=False).select(
-        "variable", "ts_ns", "value"
+    """Linear interpolation at each grid point between neighbours within the horizon; null without both."""
+    n = grid_neighbours(samples, names, t1, t2, step_ns, horizon_ns)
+    t, t0, t1c, v0, v1 = F.col("ts_ns"), F.col("t0"), F.col("t1"), F.col("v0"), F.col("v1")
+    frac = (t - t0).cast("double") / (t1c - t0).cast("double")
+    value = (
+        F.when(t0 == t, v0)
+        .when(t0.isNull() | t1c.isNull(), F.lit(None).cast("double"))
+        .when(t1c == t, v1)
+        .otherwise(v0 + (v1 - v0) * frac)
     )
+    return n.select("variable", "ts_ns", value.alias("value"))
 
 
 def calendar_edges(t1_local: str, t2_local: str, months: int, zone: str):
