@@ -49,16 +49,21 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one; otherwise makes
-    a private folder, registers it as the checkpoint folder, and returns it.
+    Uses ``spark.checkpoint.dir`` when the cluster names one.  Only a local
+    session (``local[...]`` master, as on a laptop or in tests) may fall back
+    to a private folder, which is then registered as the checkpoint folder;
+    on a cluster a missing setting is an error, never a machine-local path.
     """
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="beamline-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
