@@ -92,3 +92,25 @@ def state_intervals(flags: DataFrame, value: str = "value", on: int = 1, ts: str
     opens = flags.filter(F.col(value) == F.lit(on)).select(F.lit(0).alias("_s"), F.col(ts).alias("ts_ns"))
     nxt = asof_forward(opens, series.withColumn("_x", F.lit(1)), ["_s"], ["_x"], match_ts="end_ns", inclusive=False)
     return nxt.filter(F.col("end_ns").isNotNull()).select(F.col("ts_ns").alias("start_ns"), "end_ns")
+
+
+def phase_integrals(samples: DataFrame, phases: DataFrame, value: str = "value") -> DataFrame:
+    """Per phase: samples inside it and the trapezoid integral of ``value`` over time (value times seconds).
+
+    Each sample is paired with the next sample of its series by a strict
+    forward as-of join (bucketed, so a long series is not sorted in one
+    task); a pair counts when its first sample lies in the phase and the
+    second no later than the phase end.  ``phases`` needs ``start_ns`` and
+    ``end_ns`` (null: still running) plus any identifying columns.
+    """
+    from beamline.operators.asof import asof_forward
+
+    pts = samples.select("variable", "ts_ns", F.col(value).alias("_v"))
+    pairs = asof_forward(pts, pts.withColumnRenamed("_v", "_nv"), ["variable"], ["_nv"], match_ts="_nt", inclusive=False)
+    inside = interval_join(pairs, phases)
+    ends_inside = F.col("_nt").isNotNull() & (F.col("end_ns").isNull() | (F.col("_nt") <= F.col("end_ns")))
+    area = (F.col("_v") + F.col("_nv")) / F.lit(2.0) * (F.col("_nt") - F.col("ts_ns")).cast("double") / F.lit(1e9)
+    keys = [c for c in phases.columns]
+    return inside.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.coalesce(F.sum(F.when(ends_inside, area)), F.lit(0.0)).alias("integral")
+    )

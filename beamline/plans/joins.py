@@ -272,3 +272,65 @@ SELECT {sql_ns('2017-12-11 00:00')} + ((ts_ns - {sql_ns('2017-12-11 00:00')}) //
   count(*) AS n, avg(value) AS mean
 FROM s GROUP BY 1
 """
+
+
+def fill_intensity_integral(spark: SparkSession, root: str) -> DataFrame:
+    """Time integral of beam intensity over every STABLE phase (trapezoid rule, intensity times seconds)."""
+    t = Tables(spark, root)
+    samples = numeric_samples(t.readings, [INTENSITY])
+    stable = t.fill_phases.filter(F.col("mode") == "STABLE").select("fill", "start_ns", "end_ns")
+    return intervals.phase_integrals(samples, stable).select("fill", "start_ns", "end_ns", "n", "integral")
+
+
+FILL_INTENSITY_INTEGRAL_SQL = f"""
+WITH {SAMPLES_SQL}, {NUMERIC_SQL},
+s AS (SELECT ts_ns, value, lead(ts_ns) OVER (ORDER BY ts_ns) AS nt, lead(value) OVER (ORDER BY ts_ns) AS nv
+  FROM numeric WHERE variable = '{INTENSITY}')
+SELECT p.fill, p.start_ns, p.end_ns, count(*) AS n,
+  coalesce(sum(CASE WHEN s.nt IS NOT NULL AND (p.end_ns IS NULL OR s.nt <= p.end_ns)
+                    THEN (s.value + s.nv) / 2.0 * CAST(s.nt - s.ts_ns AS DOUBLE) / 1e9 END), 0.0) AS integral
+FROM s JOIN fill_phases p ON s.ts_ns >= p.start_ns AND (p.end_ns IS NULL OR s.ts_ns <= p.end_ns)
+WHERE p.mode = 'STABLE'
+GROUP BY p.fill, p.start_ns, p.end_ns
+"""
+
+
+def fill_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per fill: duration, phases, time spent in STABLE, and peak energy and intensity during the fill."""
+    t = Tables(spark, root)
+    fills_ = t.beam_fills.select("fill", "start_ns", "end_ns")
+    phases = t.fill_phases.groupBy("fill").agg(
+        F.count("*").cast("int").alias("n_phases"),
+        F.sum(F.when(F.col("mode") == "STABLE", F.col("end_ns") - F.col("start_ns"))).alias("_stable_ns"),
+        F.count_if(F.col("mode") == "STABLE").alias("_n_stable"),
+    )
+    peaks = (
+        intervals.interval_join(numeric_samples(t.readings, [ENERGY, INTENSITY]), fills_)
+        .groupBy("fill")
+        .agg(F.max(F.when(F.col("variable") == ENERGY, F.col("value"))).alias("peak_energy"),
+             F.max(F.when(F.col("variable") == INTENSITY, F.col("value"))).alias("peak_intensity"))
+    )
+    secs = F.lit(1e9)
+    return fills_.join(phases, "fill", "left").join(peaks, "fill", "left").select(
+        "fill", "start_ns", "end_ns",
+        ((F.col("end_ns") - F.col("start_ns")).cast("double") / secs).alias("duration_s"),
+        F.coalesce(F.col("n_phases"), F.lit(0)).alias("n_phases"),
+        F.coalesce(F.col("_n_stable") > 0, F.lit(False)).alias("reached_stable"),
+        (F.col("_stable_ns").cast("double") / secs).alias("stable_s"),
+        "peak_energy", "peak_intensity",
+    )
+
+
+FILL_SUMMARY_SQL = f"""
+WITH {SAMPLES_SQL}, {NUMERIC_SQL},
+ph AS (SELECT fill, CAST(count(*) AS INTEGER) AS n_phases, sum(CASE WHEN mode = 'STABLE' THEN end_ns - start_ns END) AS st,
+    count(*) FILTER (WHERE mode = 'STABLE') AS ns FROM fill_phases GROUP BY fill),
+pk AS (SELECT f.fill, max(CASE WHEN n.variable = '{ENERGY}' THEN n.value END) AS peak_energy,
+    max(CASE WHEN n.variable = '{INTENSITY}' THEN n.value END) AS peak_intensity
+  FROM numeric n JOIN beam_fills f ON n.ts_ns >= f.start_ns AND (f.end_ns IS NULL OR n.ts_ns <= f.end_ns)
+  WHERE n.variable IN ('{ENERGY}', '{INTENSITY}') GROUP BY f.fill)
+SELECT f.fill, f.start_ns, f.end_ns, CAST(f.end_ns - f.start_ns AS DOUBLE) / 1e9 AS duration_s,
+  coalesce(ph.n_phases, 0) AS n_phases, coalesce(ph.ns > 0, false) AS reached_stable, CAST(ph.st AS DOUBLE) / 1e9 AS stable_s,
+  pk.peak_energy, pk.peak_intensity
+FROM beam_fills f LEFT JOIN ph USING (fill) LEFT JOIN pk USING (fill)
+"""
