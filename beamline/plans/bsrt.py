@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beamline.functions.times import to_ns
-from beamline.operators import alignment, bsrt, intervals, windows
+from beamline.operators import bsrt, intervals, windows
 from beamline.operators.fitcache import FitCache
 from beamline.plans.common import DAY_T1, DAY_T2, ENERGY, NS_30_DAYS, SAMPLES_SQL, SPAN_T1, SPAN_T2, sql_ns
 from beamline.session import new_work_dir
@@ -105,11 +105,14 @@ def bsrt_emittance(spark: SparkSession, root: str) -> DataFrame:
     """Writes the mismatched acquisitions and the emittance table; returns the emittance table."""
     t = Tables(spark, root)
     out = new_work_dir(spark, "bsrt")
-    groups = {b: {"n_h": f"BSRT.{b}:SIGMA_H", "n_v": f"BSRT.{b}:SIGMA_V", "n_slots": f"BSRT.{b}:GATE_SLOTS"}
-              for b in bsrt.BEAMS}
-    mismatches = alignment.zip_on_time(t.waveforms, groups, group_column="beam").filter(~F.col("matched"))
+    # Acquisitions are computed once: the mismatch report and the emittance both read them.
+    acq = bsrt.acquisitions(t.waveforms).checkpoint(eager=True)
+    mismatches = acq.filter(~F.col("matched")).select(
+        "beam", "ts_ns", F.size("sigma_h").alias("n_h"), F.size("sigma_v").alias("n_v"), F.size("slots").alias("n_slots")
+    )
     mismatches.write.mode("overwrite").parquet(f"{out}/mismatches")
-    emittance_rows(spark, root).write.mode("overwrite").parquet(f"{out}/emittance")
+    rows = bsrt.measurements(t.waveforms, t.readings, NS_30_DAYS, drop_nan=False, acq=acq)
+    bsrt.emittance(rows).write.mode("overwrite").parquet(f"{out}/emittance")
     return spark.read.parquet(f"{out}/emittance")
 
 
