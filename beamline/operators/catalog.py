@@ -94,22 +94,31 @@ def clean_name(col):
 def node_depths(nodes: DataFrame, max_depth: int = 64) -> DataFrame:
     """``(path, depth)``: edges from the root, following ``parent_path``.
 
-    Resolved level by level; the tree is a small dimension, and the loop
-    runs once per level (at most ``max_depth``).
+    Resolved level by level: each round joins the children of the newest
+    level (a checked broadcast of that level) and checkpoints the result, so
+    every round starts from stored rows rather than a growing plan.  The
+    loop runs once per level of the tree, at most ``max_depth`` times.
     """
+    from beamline.session import checkpoint_root
+
+    checkpoint_root(nodes.sparkSession)
     links = nodes.select("path", "parent_path")
-    resolved = links.filter(F.col("parent_path").isNull()).select("path", F.lit(0).alias("depth"))
-    frontier = resolved
+    frontier = links.filter(F.col("parent_path").isNull()).select("path", F.lit(0).alias("depth")).checkpoint(eager=True)
+    levels = [frontier]
     for _ in range(max_depth):
         nxt = (
             links.alias("c")
-            .join(F.broadcast(frontier.alias("p")), F.col("c.parent_path") == F.col("p.path"))
+            .join(checked_broadcast(frontier).alias("p"), F.col("c.parent_path") == F.col("p.path"))
             .select(F.col("c.path").alias("path"), (F.col("p.depth") + 1).alias("depth"))
+            .checkpoint(eager=True)
         )
         if nxt.isEmpty():
             break
-        resolved = resolved.unionByName(nxt)
+        levels.append(nxt)
         frontier = nxt
+    resolved = levels[0]
+    for level in levels[1:]:
+        resolved = resolved.unionByName(level)
     return resolved
 
 
