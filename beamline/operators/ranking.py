@@ -48,6 +48,7 @@ def global_row_number(df: DataFrame, order: Sequence[str], name: str = "rank", p
     schema = T.StructType([T.StructField("_pid", T.LongType()), T.StructField("_off", T.LongType())])
     off_df = spark.createDataFrame(offsets, schema)
     return (
+        # One row per range partition: bounded by the partition count chosen above.
         ranged.join(F.broadcast(off_df), "_pid", "left")
         .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_loc") + 1).cast("int"))
         .drop("_mid", "_pid", "_loc", "_off")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from beamline.functions.times import NS_PER_HOUR, to_ns
 from beamline.operators import resample as ops
+from beamline.operators.joins import checked_broadcast
 from beamline.operators.samples import any_selector, dedup_samples, in_window, numeric_samples
 from beamline.plans.common import (
     DAY_T1, DAY_T2, ENERGY, INTENSITY, NS_365_DAYS, NUMERIC_SQL, SAMPLES_SQL, SPAN_T1, SPAN_T2, sql_ns,
@@ -100,7 +101,7 @@ SELECT g.variable, g.bucket_ns, coalesce(c.n, 0) AS n FROM grid g LEFT JOIN c US
 def _ring_numeric(spark: SparkSession, root: str):
     t = Tables(spark, root)
     names = t.signal_catalog.filter((F.col("datatype") == "NUMERIC") & F.col("variable").like("RING.%")).select("variable")
-    samples = numeric_samples(t.readings.join(F.broadcast(names), "variable", "left_semi"), None,
+    samples = numeric_samples(t.readings.join(checked_broadcast(names), "variable", "left_semi"), None,
                               SPAN_T1 - NS_365_DAYS, SPAN_T2 + NS_365_DAYS)
     return names, samples
 

@@ -233,7 +233,7 @@ class Archive:
         if not parts:
             return
         keys = spark.createDataFrame(parts, "batch string, day date")
-        touched = chain.join(F.broadcast(keys), ["batch", "day"], "left_semi")
+        touched = chain.join(checked_broadcast(keys), ["batch", "day"], "left_semi")
         keep = touched.filter(F.col("deleted_ns").isNull() | (F.col("deleted_ns") >= cutoff_ns)).drop("deleted_ns")
         staged = self._stage(keep.select(*HISTORY_SCHEMA.fieldNames()), ["batch", "day"])
         self._overwrite(staged, self.history_path, ["batch", "day"])
