@@ -36,7 +36,7 @@ def chunked(df: DataFrame, series: Sequence[str], halo: int, index: str = "i", c
     return own.unionByName(tail) if halo > 0 else own
 
 
-def moving_average(samples: DataFrame, n: int, origin_ns: int, value: str = "value") -> DataFrame:
+def moving_average(samples: DataFrame, n: int, origin_ns: int, value: str = "value", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Mean of ``n`` consecutive samples per variable, full frames only.
 
     With ``m = min(n, count)`` per variable, one row per sample ending a
@@ -47,7 +47,7 @@ def moving_average(samples: DataFrame, n: int, origin_ns: int, value: str = "val
     counts = samples.groupBy("variable").agg(F.count("*").alias("_cnt"))
     frame = Window.partitionBy("variable", "_chunk").orderBy("i").rowsBetween(-(n - 1), 0)
     secs = (F.col("ts_ns") - F.lit(int(origin_ns))).cast("double") / F.lit(float(NS_PER_S))
-    rolled = chunked(numbered, ["variable"], n - 1).select(
+    rolled = chunked(numbered, ["variable"], n - 1, chunk_rows=chunk_rows).select(
         "variable", "ts_ns", "i", "_halo",
         F.avg(value).over(frame).alias("_v"),
         F.avg(secs).over(frame).alias("_t"),
@@ -60,7 +60,7 @@ def moving_average(samples: DataFrame, n: int, origin_ns: int, value: str = "val
     )
 
 
-def rolling_stats(df: DataFrame, series: Sequence[str], n: int, value: str) -> DataFrame:
+def rolling_stats(df: DataFrame, series: Sequence[str], n: int, value: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Rolling mean and sample deviation of ``value`` over the current and ``n - 1`` previous rows.
 
     Rows are ordered by ``ts_ns`` within ``series`` (unique there).  Null
@@ -70,7 +70,7 @@ def rolling_stats(df: DataFrame, series: Sequence[str], n: int, value: str) -> D
     numbered = series_row_number(df, list(series), name="_i")
     frame = Window.partitionBy(*series, "_chunk").orderBy("_i").rowsBetween(-(n - 1), 0)
     full = F.col("_i") >= F.lit(n)
-    rolled = chunked(numbered, series, n - 1, index="_i").withColumn(
+    rolled = chunked(numbered, series, n - 1, index="_i", chunk_rows=chunk_rows).withColumn(
         "_mean", F.when(full, F.avg(value).over(frame))
     ).withColumn("_std", F.when(full, F.stddev_samp(value).over(frame)))
     return rolled.filter(~F.col("_halo")).drop("_chunk", "_halo", "_i")
