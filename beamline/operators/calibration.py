@@ -41,22 +41,22 @@ def attach_calibrations(
 
     ``roles`` maps an output name to an expression naming the series for
     each probe row.  ``keys`` identify a probe; matches older than
-    ``horizon_ns`` before the probe, or absent, give nulls.
+    ``horizon_ns`` before the probe, or absent, give nulls.  Only the probe
+    keys and series names travel through the as-of join (one narrow row per
+    probe and role); the calibrations are then joined back to the probes
+    once, so wide probe columns such as arrays are shuffled a single time.
     """
     keys = list(keys)
-    payload = F.struct(*[F.col(c) for c in probes.columns if c not in keys and c != "ts_ns"])
+    group = keys + ([] if "ts_ns" in keys else ["ts_ns"])
     listed = probes.select(
-        *keys, *([] if "ts_ns" in keys else ["ts_ns"]), payload.alias("_probe"),
+        *group,
         F.explode(F.array(*[F.struct(F.lit(r).alias("role"), v.alias("variable")) for r, v in roles.items()])).alias("_r"),
-    ).select(*keys, *([] if "ts_ns" in keys else ["ts_ns"]), "_probe", F.col("_r.role").alias("_role"),
-             F.col("_r.variable").alias("variable"))
+    ).select(*group, F.col("_r.role").alias("_role"), F.col("_r.variable").alias("variable"))
     matched = asof_backward(listed, samples, ["variable"], ["value"], horizon_ns=horizon_ns, match_ts="_at")
-    group = keys + ([] if "ts_ns" in keys else ["ts_ns"])
-    aggs = [F.first("_probe").alias("_probe")]
+    aggs = []
     for r in roles:
         aggs.append(F.first(F.when(F.col("_role") == r, F.col("value")), ignorenulls=True).alias(r))
         aggs.append(F.first(F.when(F.col("_role") == r, F.col("_at")), ignorenulls=True).alias(f"{r}_ns"))
     folded = matched.groupBy(*group).agg(*aggs)
     rest = [c for c in probes.columns if c not in group]
-    return folded.select(*group, *[F.col(f"_probe.{c}").alias(c) for c in rest],
-                         *[c for r in roles for c in (r, f"{r}_ns")])
+    return probes.join(folded, group, "left").select(*group, *rest, *[c for r in roles for c in (r, f"{r}_ns")])
