@@ -53,3 +53,16 @@ def join_small(
 ) -> DataFrame:
     """Join a large table to a table expected to be small, broadcasting it only if it is."""
     return big.join(checked_broadcast(small, max_rows), on, how)
+
+
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partitions ``df`` on ``keys`` over at least as many partitions as the cluster has cores.
+
+    Used before CPU-bound Python stages (curve fits, FFTs): their input is
+    small in bytes, so adaptive execution would otherwise merge it into a
+    few partitions and run the work on a few cores.  An explicit partition
+    count is kept as is, and hashing keeps recomputation deterministic.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *[F.col(k) for k in keys])
