@@ -21,7 +21,7 @@ from beamline.functions.physics import beta_gamma
 from beamline.functions.times import NS_PER_S, to_ns
 from beamline.operators.calibration import attach_calibrations, calibration_samples
 from beamline.operators.fitting import fit_growth
-from beamline.operators.joins import materialized_broadcast, spread
+from beamline.operators.joins import materialized_broadcast
 
 ENERGY = "RING.ENERGY:E_GEV"
 BEAMS = ("B1", "B2")
@@ -168,7 +168,7 @@ def fit_growth_windows(points: DataFrame, requests: DataFrame) -> DataFrame:
         (F.col("ts_ns") >= F.col("t1_ns")) & (F.col("ts_ns") <= F.col("t2_ns"))
     )
     groups = ["beam", "slot", "plane", "t1_ns", "t2_ns"]
-    return spread(keyed, groups).groupBy(*groups).applyInPandas(_fit_group, GROWTH_SCHEMA)
+    return keyed.groupBy(*groups).applyInPandas(_fit_group, GROWTH_SCHEMA)
 
 
 def growth_fits(emit: DataFrame, t1: int, t2: int) -> DataFrame:
