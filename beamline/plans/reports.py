@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beamline.operators import entities, quality
 from beamline.operators.samples import numeric_samples
-from beamline.plans.common import NUMERIC_SQL, SAMPLES_SQL, SPAN_T1, SPAN_T2, sql_ns
+from beamline.plans.common import SPAN_T1, SPAN_T2, sql_ns
 from beamline.sources.tables import Tables
 
 
