@@ -183,3 +183,26 @@ def search_cycles(cycles: DataFrame, pattern: str, t1: int, t2: int | None) -> D
             F.max("ts_ns").alias("last_ns"),
         )
     )
+
+
+def labelled_element_stats(vectors: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per vector variable, label version in force and element position: valid values and their mean.
+
+    ``vectors`` holds ``(variable, ts_ns, value ARRAY<DOUBLE>)``.  Each
+    sample takes the label version with the greatest time at or before it
+    (a bucketed as-of join; versions repeated at one time collapse to one),
+    and element ``i`` is named by that version's ``i``-th label, or null
+    beyond its labels or without a version.  Null and NaN elements are not
+    counted.  Elements are aggregated with map-side combining, so a busy
+    variable is pre-aggregated in every task.
+    """
+    from beamline.operators.asof import asof_backward
+
+    versions = labels.groupBy("variable", "ts_ns").agg(F.max("labels").alias("labels"))
+    tagged = asof_backward(vectors, versions, ["variable"], ["labels"], match_ts="version_ns")
+    elems = tagged.select("variable", "version_ns", "labels", F.posexplode("value").alias("position", "x"))
+    valid = elems.filter(F.col("x").isNotNull() & ~F.isnan("x"))
+    return valid.groupBy("variable", "version_ns", F.col("position").cast("int").alias("position")).agg(
+        F.first(F.get(F.col("labels"), F.col("position"))).alias("label"),
+        F.count("*").alias("n"), F.avg("x").alias("mean"),
+    )

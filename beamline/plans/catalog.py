@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beamline.operators import catalog as ops
 from beamline.plans.common import sql_ns
@@ -155,3 +156,28 @@ FROM cycle_marks
 WHERE name LIKE 'PSR:CYC_%:U1' AND ts_ns BETWEEN {sql_ns('2017-12-15 00:00')} AND {sql_ns('2017-12-16 00:00')}
 GROUP BY name
 """
+
+
+def labelled_element_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Count and mean of every element of every numeric vector variable under its label version."""
+    t = Tables(spark, root)
+    latest = t.waveforms.groupBy("variable", "ts_ns").agg(
+        F.max_by(F.coalesce(F.col("v_doubles"), F.col("v_longs").cast("array<double>")),
+                 F.struct("received_ns", F.coalesce(F.col("v_doubles"), F.col("v_longs").cast("array<double>")))).alias("value")
+    ).filter(F.col("value").isNotNull())
+    return ops.labelled_element_stats(latest, t.label_versions).select(
+        "variable", "version_ns", "position", "label", "n", "mean"
+    )
+
+
+LABELLED_ELEMENT_STATS_SQL = """
+WITH w AS (SELECT variable, ts_ns, coalesce(v_doubles, CAST(v_longs AS DOUBLE[])) AS value, received_ns FROM waveforms),
+latest AS (SELECT variable, ts_ns, value FROM (SELECT *, row_number() OVER (PARTITION BY variable, ts_ns
+    ORDER BY received_ns DESC, value DESC NULLS LAST) AS rn FROM w) WHERE rn = 1 AND value IS NOT NULL),
+versions AS (SELECT variable, ts_ns AS version_ns, max(labels) AS labels FROM label_versions GROUP BY 1, 2),
+tagged AS (SELECT l.variable, l.value, v.version_ns, v.labels FROM latest l
+  ASOF LEFT JOIN versions v ON l.variable = v.variable AND v.version_ns <= l.ts_ns),
+elems AS (SELECT variable, version_ns, labels, unnest(value) AS x, CAST(unnest(range(len(value))) AS INTEGER) AS position FROM tagged)
+SELECT variable, version_ns, position, any_value(labels[position + 1]) AS label, count(*) AS n, avg(x) AS mean
+FROM elems WHERE x IS NOT NULL AND NOT isnan(x) GROUP BY variable, version_ns, position
+"""
