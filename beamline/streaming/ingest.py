@@ -41,24 +41,41 @@ def stream_ingest(stream: DataFrame, catalog: DataFrame, archive: Archive, check
     return writer.start()
 
 
-def arrival_counts(stream: DataFrame, window_ns: int = NS_PER_HOUR, late_ns: int = LATE_NS) -> DataFrame:
-    """Per variable and arrival-time window: rows, late rows and the greatest delay (a streaming aggregate)."""
+def arrival_counts(stream: DataFrame, window_ns: int = NS_PER_HOUR, late_ns: int = LATE_NS,
+                   watermark: str | None = None) -> DataFrame:
+    """Per variable and arrival-time window: rows, late rows and the greatest delay (a streaming aggregate).
+
+    Without ``watermark`` the state keeps every window, so the result equals
+    the batch computation for any arrival order.  With a delay such as
+    ``'2 hours'`` the windows are event-time windows of the arrival time and
+    their state is dropped once arrivals move past them by that delay; rows
+    arriving later than that are not counted.
+    """
     delay = F.col("received_ns") - F.col("ts_ns")
-    return stream.groupBy("variable", (floor_div(F.col("received_ns"), window_ns) * F.lit(window_ns)).alias("window_ns")).agg(
-        F.count("*").alias("n_rows"), F.count_if(delay > late_ns).alias("n_late"),
-        (F.max(delay).cast("double") / F.lit(float(NS_PER_S))).alias("max_delay_s"),
-    )
-
-
-def monitor_arrivals(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+    aggs = [F.count("*").alias("n_rows"), F.count_if(delay > late_ns).alias("n_late"),
+            (F.max(delay).cast("double") / F.lit(float(NS_PER_S))).alias("max_delay_s")]
+    if watermark is None:
+        start = floor_div(F.col("received_ns"), window_ns) * F.lit(window_ns)
+        return stream.groupBy("variable", start.alias("window_ns")).agg(*aggs)
+    arrival = F.timestamp_micros(floor_div(F.col("received_ns"), 1000))
+    timed = stream.withColumn("_arrival", arrival).withWatermark("_arrival", watermark)
+    width = f"{window_ns // 1000} microseconds"
+    grouped = timed.groupBy("variable", F.window("_arrival", width).alias("_w")).agg(*aggs)
+    return grouped.select("variable", (F.unix_micros(F.col("_w.start")) * F.lit(1000)).alias("window_ns"),
+                          "n_rows", "n_late", "max_delay_s")
+
+
+def monitor_arrivals(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
+                     watermark: str | None = None):
     """Starts the arrival monitor: updated window rows are written per batch to ``output``.
 
     The aggregate runs in update mode (state holds the running counts, so a
     restart continues without double counting); each batch's updated rows
     go to ``output/batch=N``, overwritten on replay.  :func:`read_monitor`
-    takes the newest row of each window.
+    takes the newest row of each window.  ``watermark`` bounds the state
+    (see :func:`arrival_counts`).
     """
-    counts = arrival_counts(stream)
+    counts = arrival_counts(stream, watermark=watermark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")

@@ -112,3 +112,22 @@ def test_purge_keeps_late_deletions_and_live_rows(spark, feed):
     archive.purge(spark, cutoff)
     assert_same_rows(archive.deleted_versions(spark).collect(), expected, label="purge")
     assert_same_rows(archive.read(spark).collect(), live, label="live")
+
+
+@pytest.mark.parametrize("watermark", [None, "400 days"])
+def test_arrival_monitor_equals_batch_counts(spark, feed, watermark):
+    readings, _ = feed
+    src = _fresh("arrivals")
+    for i, part in enumerate(readings.randomSplit([0.5, 0.5], seed=3)):
+        part.write.parquet(f"{src}/p{i}")
+    work = _fresh("monitor")
+    q = streaming.monitor_arrivals(streaming.feed_stream(spark, f"{src}/*", files_per_batch=1), f"{work}/out",
+                                   f"{work}/cp", watermark=watermark)
+    q.awaitTermination()
+    got = streaming.read_monitor(spark, f"{work}/out").collect()
+    hour = 3600 * 10**9
+    want = readings.groupBy("variable", (F.floor(F.col("received_ns") / hour) * hour).cast("long").alias("window_ns")).agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("received_ns") - F.col("ts_ns") > hour).alias("n_late"),
+        (F.max(F.col("received_ns") - F.col("ts_ns")).cast("double") / 1e9).alias("max_delay_s"),
+    ).collect()
+    assert_same_rows(got, want, label="arrivals")
