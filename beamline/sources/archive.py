@@ -195,8 +195,11 @@ class Archive:
 
     def upsert(self, spark: SparkSession, rows: DataFrame) -> None:
         """Merges rows into the archive; for each key the winning row is kept."""
-        winners = dedup_samples(rows.withColumn("day", ns_to_day(F.col("ts_ns"))))
-        days = [r["day"] for r in winners.select("day").distinct().collect()]
+        rows = rows.withColumn("day", ns_to_day(F.col("ts_ns")))
+        # De-duplication keeps every day, so the touched days come from the input (one column),
+        # not from the de-duplicated rows, which would be computed twice.
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
+        winners = dedup_samples(rows)
         if not days:
             return
         new_rows = winners.select(*DATA_SCHEMA.fieldNames())
