@@ -236,7 +236,11 @@ class Archive:
         if not parts:
             return
         keys = spark.createDataFrame(parts, "batch string, day date")
-        touched = chain.join(checked_broadcast(keys), ["batch", "day"], "left_semi")
+        # A key's versions all lie in one day, so the chains of the touched days are rebuilt from
+        # those day partitions alone.
+        days = sorted({p["day"] for p in parts})
+        day_chain = version_chain(self.history(spark).filter(F.col("day").isin(days)))
+        touched = day_chain.join(checked_broadcast(keys), ["batch", "day"], "left_semi")
         keep = touched.filter(F.col("deleted_ns").isNull() | (F.col("deleted_ns") >= cutoff_ns)).drop("deleted_ns")
         staged = self._stage(keep.select(*HISTORY_SCHEMA.fieldNames()), ["batch", "day"])
         self._overwrite(staged, self.history_path, ["batch", "day"])
