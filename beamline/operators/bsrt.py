@@ -149,11 +149,14 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     t = (pdf["ts_ns"].to_numpy() - t0) / float(NS_PER_S)
     a, a_err, tau, tau_err, status = fit_growth(t, pdf["e"].to_numpy(dtype=float))
     first = pdf.iloc[0]
-    return pd.DataFrame([{
+    out = {
         "beam": first["beam"], "slot": int(first["slot"]), "plane": first["plane"],
-        "t1_ns": int(first["t1_ns"]), "t2_ns": int(first["t2_ns"]), "t0_ns": t0, "n": len(pdf),
-        "a": a, "a_err": a_err, "tau": tau, "tau_err": tau_err, "status": status,
-    }])
+        "t1_ns": int(first["t1_ns"]), "t2_ns": None if pd.isna(first["t2_ns"]) else int(first["t2_ns"]),
+        "t0_ns": t0, "n": len(pdf), "a": a, "a_err": a_err, "tau": tau, "tau_err": tau_err, "status": status,
+    }
+    if "fill" in pdf.columns:
+        out["fill"] = int(first["fill"])
+    return pd.DataFrame([out])
 
 
 def fit_growth_windows(points: DataFrame, requests: DataFrame) -> DataFrame:
@@ -171,6 +174,22 @@ def fit_growth_windows(points: DataFrame, requests: DataFrame) -> DataFrame:
     return keyed.groupBy(*groups).applyInPandas(_fit_group, GROWTH_SCHEMA)
 
 
+def growth_fits_per_phase(emit: DataFrame, phases: DataFrame) -> DataFrame:
+    """Growth fits of every (beam, slot, plane) over each phase (``fill, start_ns, end_ns``; null end: running).
+
+    Points are assigned to phases by the bucketed interval join (no pairing
+    of every point with every phase), then fitted per (beam, slot, plane,
+    fill, phase start).  ``t1_ns`` and ``t2_ns`` are the phase bounds.
+    """
+    from beamline.operators.intervals import interval_join
+
+    points = planes_long(emit)
+    spans = phases.select("fill", F.col("start_ns").alias("t1_ns"), F.col("end_ns").alias("t2_ns"))
+    assigned = interval_join(points, spans, start="t1_ns", end="t2_ns")
+    schema = T.StructType(GROWTH_SCHEMA.fields + [T.StructField("fill", T.LongType())])
+    return assigned.groupBy("beam", "slot", "plane", "t1_ns", "t2_ns", "fill").applyInPandas(_fit_group, schema)
+
+
 def growth_fits(emit: DataFrame, t1: int, t2: int) -> DataFrame:
     """Growth fits of every (beam, slot, plane) over one window [t1, t2]."""
     points = planes_long(emit.filter(F.col("ts_ns").between(t1, t2)))

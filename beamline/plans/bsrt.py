@@ -239,3 +239,11 @@ def fit_cache_refresh(spark: SparkSession, root: str) -> DataFrame:
     cache.refresh(spark, points, requests((DAY_T1, DAY_T2)))
     cache.refresh(spark, points, requests((DAY_T1, DAY_T2), day2))
     return cache.read(spark)
+
+
+def emittance_growth_per_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Exponential emittance growth of every beam, slot and plane within each STABLE phase of each fill."""
+    t = Tables(spark, root)
+    stable = t.fill_phases.filter(F.col("mode") == "STABLE").select("fill", "start_ns", "end_ns")
+    fits = bsrt.growth_fits_per_phase(emittance_rows(spark, root), stable)
+    return fits.select("beam", "fill", "slot", "plane", "t1_ns", "t2_ns", "n", "a", "a_err", "tau", "tau_err", "status")

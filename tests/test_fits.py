@@ -97,3 +97,19 @@ def test_fit_cache_fits_only_missing_keys(spark):
     rows = cache.read(spark).collect()
     assert len(rows) == 2 * first
     assert {r["run"] for r in rows if r["t2_ns"] == T0 + 1200 * 10**9} == {4}
+
+
+def test_phase_fits_equal_window_fits(spark):
+    emit = _emittance_rows(spark, noise=0.01)
+    # Made-up phases: one closed phase and one still running.
+    phases = spark.createDataFrame([(7001, T0, T0 + 1200 * 10**9), (7002, T0 + 1800 * 10**9, None)],
+                                   "fill bigint, start_ns bigint, end_ns bigint")
+    per_phase = {(r["fill"], r["slot"], r["plane"]): r for r in bsrt.growth_fits_per_phase(emit, phases).collect()}
+    closed = {(r["slot"], r["plane"]): r for r in bsrt.growth_fits(emit, T0, T0 + 1200 * 10**9).collect()}
+    for (slot, plane), r in closed.items():
+        p = per_phase[(7001, slot, plane)]
+        assert (p["n"], p["status"]) == (r["n"], r["status"])
+        if r["status"] == "ok":
+            assert p["a"] == pytest.approx(r["a"], rel=1e-9) and p["tau"] == pytest.approx(r["tau"], rel=1e-9)
+    running = per_phase[(7002, 1, "H")]
+    assert running["t2_ns"] is None and running["n"] == 10
