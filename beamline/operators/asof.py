@@ -72,21 +72,13 @@ def asof_backward(
         F.col("_k") == F.lit(probe_kind)
     )
 
-    last_per_bucket = (
-        s.withColumn("_b", floor_div(F.col("_t"), bucket_ns))
-        .groupBy(*by, "_b")
-        .agg(F.max_by("_v", "_t").alias("_last"))
+    # One summary row per (series, bucket) that holds samples or probes: its last sample, null for
+    # buckets with probes only.  Carried forward, it seeds each bucket with the latest earlier sample.
+    summary = both.groupBy(*by, "_b").agg(
+        F.max_by("_v", F.when(F.col("_k") == F.lit(sample_kind), F.col("_t"))).alias("_last")
     )
-    probe_buckets = p.select(*by, floor_div(F.col("_t"), bucket_ns).alias("_b")).distinct()
     earlier = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = (
-        last_per_bucket.unionByName(probe_buckets, allowMissingColumns=True)
-        .groupBy(*by, "_b")
-        .agg(F.max("_last").alias("_last"))
-        .withColumn("_seed", F.last("_last", ignorenulls=True).over(earlier))
-        .join(probe_buckets, [*by, "_b"], "left_semi")
-        .select(*by, "_b", "_seed")
-    )
+    seeds = summary.select(*by, "_b", F.last("_last", ignorenulls=True).over(earlier).alias("_seed"))
     matched = in_bucket.join(seeds, [*by, "_b"], "left").withColumn(
         "_m", F.coalesce(F.col("_hit"), F.col("_seed"))
     )
