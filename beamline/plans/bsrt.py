@@ -247,3 +247,34 @@ def emittance_growth_per_fill(spark: SparkSession, root: str) -> DataFrame:
     stable = t.fill_phases.filter(F.col("mode") == "STABLE").select("fill", "start_ns", "end_ns")
     fits = bsrt.growth_fits_per_phase(emittance_rows(spark, root), stable)
     return fits.select("beam", "fill", "slot", "plane", "t1_ns", "t2_ns", "n", "a", "a_err", "tau", "tau_err", "status")
+
+
+def fill_emittance_blowup(spark: SparkSession, root: str) -> DataFrame:
+    """Per STABLE phase, beam, slot and plane: emittance at the first and last acquisition and their ratio."""
+    t = Tables(spark, root)
+    stable = t.fill_phases.filter(F.col("mode") == "STABLE").select("fill", "start_ns", "end_ns")
+    points = bsrt.planes_long(emittance_rows(spark, root))
+    inside = intervals.interval_join(points, stable)
+    edge = F.struct(F.col("ts_ns").alias("t"), F.col("e").alias("e"))
+    ends = inside.groupBy("fill", "start_ns", "beam", "slot", "plane").agg(
+        F.count("*").alias("n"), F.min_by(edge, F.col("ts_ns")).alias("_a"), F.max_by(edge, F.col("ts_ns")).alias("_b")
+    )
+    return ends.select(
+        "fill", "start_ns", "beam", "slot", "plane", "n",
+        F.col("_a.t").alias("first_ns"), F.col("_a.e").alias("first_emit"),
+        F.col("_b.t").alias("last_ns"), F.col("_b.e").alias("last_emit"),
+        F.try_divide(F.col("_b.e"), F.col("_a.e")).alias("blowup"),
+    )
+
+
+FILL_EMITTANCE_BLOWUP_SQL = f"""
+WITH {_measurements_sql(False)}, {_emittance_sql()},
+pts AS (SELECT beam, slot, 'H' AS plane, ts_ns, emit_h AS e FROM emit WHERE emit_h IS NOT NULL
+  UNION ALL SELECT beam, slot, 'V', ts_ns, emit_v FROM emit WHERE emit_v IS NOT NULL),
+j AS (SELECT p.fill, p.start_ns, x.* FROM pts x JOIN fill_phases p
+  ON x.ts_ns >= p.start_ns AND (p.end_ns IS NULL OR x.ts_ns <= p.end_ns) WHERE p.mode = 'STABLE')
+SELECT fill, start_ns, beam, slot, plane, count(*) AS n, min(ts_ns) AS first_ns, arg_min(e, ts_ns) AS first_emit,
+  max(ts_ns) AS last_ns, arg_max(e, ts_ns) AS last_emit,
+  CASE WHEN arg_min(e, ts_ns) = 0 THEN NULL ELSE arg_max(e, ts_ns) / arg_min(e, ts_ns) END AS blowup
+FROM j GROUP BY fill, start_ns, beam, slot, plane
+"""
