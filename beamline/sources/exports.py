@@ -2,11 +2,11 @@
 
 A file is a preamble, then sections: ``VARIABLE: NAME``, a blank line, a
 header ``Timestamp (UNIX Format|LOCAL_TIME|UTC_TIME)<sep>...``, data lines
-and a blank line.  A line's meaning depends on the last header above it, so
-a file cannot be split; parallelism is per file.  Files are hash-partitioned
-by name once (one row per file), lines are generated in place, and the
-header state is carried down each file by running ``last(ignorenulls)``
-windows that reuse that partitioning, so no further shuffle happens.
+and a blank line.  A line's meaning depends on the last header above it.
+Lines are generated in place from each stored body; each data line then
+finds its last header line, and its last ``VARIABLE`` line, with backward
+as-of joins keyed by file and bucketed by line number, so a very large file
+is not processed in one task.
 
 Rules (the state machine of the export format):
 
@@ -23,12 +23,14 @@ Rules (the state machine of the export format):
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beamline.functions.times import NS_PER_MS, parse_local_ns
+from beamline.operators.asof import asof_backward
 
 DEFAULT_ZONE = "Europe/Zurich"
+LINES_PER_BUCKET = 100_000
 # A decimal number, optionally signed, with an optional exponent.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -37,19 +39,20 @@ def _strip(col: Column) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
-def export_lines(texts: DataFrame, partitions: int | None = None) -> DataFrame:
+def export_lines(texts: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
     """Every data line: ``file_name, line_no, variable, time_format, time_text, fields``.
 
     ``fields`` are the stripped value texts, unparsed.  ``time_format`` is
-    ``unix``, ``utc`` or ``local``.
+    ``unix``, ``utc`` or ``local``.  A line's state is the last header line
+    above it (``VARIABLE``, ``Timestamp`` or blank) and its variable the
+    last ``VARIABLE`` line above it; both are found by backward as-of joins
+    keyed by file and bucketed by line number, so the lines of one very
+    large file are spread over many tasks.
     """
-    spark = texts.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    files = texts.select("file_name", "body").repartition(n, "file_name")
-    lines = files.select(
-        "file_name", F.posexplode(F.split(F.col("body"), "\n")).alias("_pos", "_raw")
-    ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"),
-             F.regexp_replace(F.col("_raw"), "\r$", "").alias("line"))
+    lines = texts.select("file_name", F.posexplode(F.split(F.col("body"), "\n")).alias("_pos", "_raw")).select(
+        "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"),
+        F.regexp_replace(F.col("_raw"), "\r$", "").alias("line"),
+    )
     line = F.col("line")
     kind = (
         F.when(line.startswith("VARIABLE"), F.lit("V"))
@@ -62,20 +65,22 @@ def export_lines(texts: DataFrame, partitions: int | None = None) -> DataFrame:
         .when(line.contains("UTC_TIME"), F.lit("utc"))
         .otherwise(F.lit("local"))
     )
-    name = F.regexp_extract(line, r"^\S*\s+(\S+)", 1)
-    down = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    state = lines.withColumn("_kind", kind).select(
-        "file_name", "line_no", "line", "_kind",
-        F.last(F.when(F.col("_kind").isNotNull(), F.struct(F.col("_kind").alias("k"), F.when(F.col("_kind") == "T", fmt).alias("f"))),
-               ignorenulls=True).over(down).alias("_ctl"),
-        F.last(F.when(F.col("_kind") == "V", name), ignorenulls=True).over(down).alias("variable"),
+    tagged = lines.withColumn("_kind", kind)
+    controls = tagged.filter(F.col("_kind").isNotNull()).select(
+        "file_name", "line_no", F.col("_kind").alias("ctl"), F.when(F.col("_kind") == "T", fmt).alias("fmt"),
+        F.regexp_extract(line, r"^\S*\s+(\S+)", 1).alias("name"),
     )
-    data = state.filter(F.col("_kind").isNull() & (F.col("_ctl.k") == "T"))
+    probes = tagged.filter(F.col("_kind").isNull()).select("file_name", "line_no", "line")
+    by_header = asof_backward(probes, controls, ["file_name"], ["ctl", "fmt"], probe_ts="line_no",
+                              sample_ts="line_no", match_ts="_h", bucket_ns=lines_per_bucket)
+    data = by_header.filter(F.col("ctl") == "T")
+    sections = controls.filter(F.col("ctl") == "V").select("file_name", "line_no", F.col("name").alias("variable"))
+    named = asof_backward(data, sections, ["file_name"], ["variable"], probe_ts="line_no", sample_ts="line_no",
+                          match_ts="_v", bucket_ns=lines_per_bucket)
     sep = F.when(F.col("file_name").endswith(".tsv"), F.lit("\t")).otherwise(F.lit(","))
-    parts = F.split(F.col("line"), sep)
-    fields = F.transform(parts, _strip)
-    return data.select(
-        "file_name", "line_no", "variable", F.col("_ctl.f").alias("time_format"),
+    fields = F.transform(F.split(F.col("line"), sep), _strip)
+    return named.select(
+        "file_name", F.col("line_no").cast("int").alias("line_no"), "variable", F.col("fmt").alias("time_format"),
         F.get(fields, 0).alias("time_text"), F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0))).alias("fields"),
     )
 

@@ -153,3 +153,12 @@ def test_interval_joins_any_bucket_width(spark, width):
     assert got == want
     semi = sorted(r["ts_ns"] for r in interval_semi_join(p, iv.drop("id"), bucket_ns=width).collect())
     assert semi == sorted({t for _, t in want})
+
+
+def test_export_lines_do_not_depend_on_line_buckets(spark, tables_dir):
+    from beamline.sources.exports import export_lines
+    from beamline.sources.tables import read_table
+    from tests.compare import assert_same_rows
+
+    texts = read_table(spark, tables_dir, "export_texts")
+    assert_same_rows(export_lines(texts, lines_per_bucket=3).collect(), export_lines(texts).collect(), label="lines")
