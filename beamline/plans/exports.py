@@ -14,12 +14,10 @@ ZONE = "Europe/Zurich"
 
 
 def import_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Parses every export file, writes samples and rejects as tables, and returns the samples table."""
-    samples, rejects = exports.parse_exports(Tables(spark, root).export_texts, ZONE)
+    """Parses every export file into one table of accepted samples and rejected lines; returns the samples."""
     out = new_work_dir(spark, "exports")
-    samples.write.mode("overwrite").parquet(f"{out}/samples")
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    return spark.read.parquet(f"{out}/samples")
+    samples, _ = exports.write_exports(Tables(spark, root).export_texts, f"{out}/lines", ZONE)
+    return samples
 
 
 def first_n(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from beamline.functions.times import NS_PER_MS, parse_local_ns
 from beamline.operators.asof import asof_backward
+from beamline.session import checkpoint_root
 
 DEFAULT_ZONE = "Europe/Zurich"
 LINES_PER_BUCKET = 100_000
@@ -65,21 +66,25 @@ def export_lines(texts: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) ->
         .when(line.contains("UTC_TIME"), F.lit("utc"))
         .otherwise(F.lit("local"))
     )
-    tagged = lines.withColumn("_kind", kind)
+    # The lines feed two as-of joins (as samples and as probes); they are split from the bodies once and
+    # stored in the shared checkpoint folder, which also cuts the lineage back to the raw texts.
+    checkpoint_root(texts.sparkSession)
+    tagged = lines.withColumn("_kind", kind).withColumn("_fmt", fmt).checkpoint(eager=True)
     controls = tagged.filter(F.col("_kind").isNotNull()).select(
-        "file_name", "line_no", F.col("_kind").alias("ctl"), F.when(F.col("_kind") == "T", fmt).alias("fmt"),
+        "file_name", "line_no", F.col("_kind").alias("ctl"), F.when(F.col("_kind") == "T", F.col("_fmt")).alias("fmt"),
         F.regexp_extract(line, r"^\S*\s+(\S+)", 1).alias("name"),
     )
     probes = tagged.filter(F.col("_kind").isNull()).select("file_name", "line_no", "line")
-    by_header = asof_backward(probes, controls, ["file_name"], ["ctl", "fmt"], probe_ts="line_no",
-                              sample_ts="line_no", match_ts="_h", bucket_ns=lines_per_bucket)
-    data = by_header.filter(F.col("ctl") == "T")
+    # Header lines are few: each first takes its section name from the last VARIABLE line at or above
+    # it, so the one join over the data lines carries kind, time format and variable together.
     sections = controls.filter(F.col("ctl") == "V").select("file_name", "line_no", F.col("name").alias("variable"))
-    named = asof_backward(data, sections, ["file_name"], ["variable"], probe_ts="line_no", sample_ts="line_no",
-                          match_ts="_v", bucket_ns=lines_per_bucket)
+    named = asof_backward(controls.select("file_name", "line_no", "ctl", "fmt"), sections, ["file_name"], ["variable"],
+                          probe_ts="line_no", sample_ts="line_no", match_ts="_v", bucket_ns=lines_per_bucket)
+    data = asof_backward(probes, named, ["file_name"], ["ctl", "fmt", "variable"], probe_ts="line_no",
+                         sample_ts="line_no", match_ts="_h", bucket_ns=lines_per_bucket).filter(F.col("ctl") == "T")
     sep = F.when(F.col("file_name").endswith(".tsv"), F.lit("\t")).otherwise(F.lit(","))
     fields = F.transform(F.split(F.col("line"), sep), _strip)
-    return named.select(
+    return data.select(
         "file_name", F.col("line_no").cast("int").alias("line_no"), "variable", F.col("fmt").alias("time_format"),
         F.get(fields, 0).alias("time_text"), F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0))).alias("fields"),
     )
@@ -134,3 +139,27 @@ def parse_exports(texts: DataFrame, zone: str = DEFAULT_ZONE) -> tuple[DataFrame
     )
     bad = cast.filter(~F.col("ok")).select("file_name", "line_no", "variable", "time_text", "bad_field")
     return good, bad
+
+
+def write_exports(texts: DataFrame, path: str, zone: str = DEFAULT_ZONE) -> tuple[DataFrame, DataFrame]:
+    """Parses the exports in one pass into ``path`` and returns ``(samples, rejects)`` read back from it.
+
+    Every data line is written once, partitioned by ``accepted``: accepted
+    lines carry the parsed sample, rejected ones the first failing field.
+    """
+    cast = cast_records(export_lines(texts))
+    rows = cast.select(
+        "file_name", "line_no", "variable",
+        F.when(F.col("ok"), time_ns(F.col("time_format"), F.col("time_text"), zone)).alias("ts_ns"),
+        F.when(F.size("values") == 1, F.get(F.col("values"), 0)).alias("value"),
+        F.size("values").cast("int").alias("n_values"), "values", "time_text", "bad_field",
+        F.col("ok").alias("accepted"),
+    )
+    rows.write.mode("overwrite").partitionBy("accepted").parquet(path)
+    stored = texts.sparkSession.read.parquet(path)
+    accepted = F.col("accepted").cast("boolean")
+    samples = stored.filter(accepted).select(
+        "file_name", "line_no", "variable", "ts_ns", "value", F.col("n_values").cast("int").alias("n_values"), "values"
+    )
+    rejects = stored.filter(~accepted).select("file_name", "line_no", "variable", "time_text", "bad_field")
+    return samples, rejects
