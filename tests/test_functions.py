@@ -92,3 +92,16 @@ def test_bucket_sums_add_up(spark):
             got[r["variable"]] = got.get(r["variable"], 0.0) + r["value"]
         for v in "ab":
             assert got[v] == pytest.approx(sum(x for n, t, x in rows if n == v and t1 <= t < t2))
+
+
+def test_samples_do_not_depend_on_order_or_repeats(spark, tables_dir):
+    from beamline.operators.samples import dedup_samples
+    from beamline.sources.tables import read_table
+    from tests.compare import assert_same_rows
+
+    readings = read_table(spark, tables_dir, "readings")
+    base = dedup_samples(readings).collect()
+    shuffled = readings.orderBy(F.rand(seed=3)).repartition(7)
+    doubled = readings.unionByName(readings.sample(fraction=0.5, seed=4))
+    assert_same_rows(dedup_samples(shuffled).collect(), base, label="order")
+    assert_same_rows(dedup_samples(doubled).collect(), base, label="repeats")
