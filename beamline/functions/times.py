@@ -85,8 +85,8 @@ def ns_to_timestamp(ts: Column) -> Column:
 
 
 def ns_to_day(ts: Column) -> Column:
-    """UTC calendar date of a nanosecond instant."""
-    return F.to_date(ns_to_timestamp(ts))
+    """UTC calendar date of a nanosecond instant (whatever the session time zone)."""
+    return F.date_from_unix_date(floor_div(ts, NS_PER_DAY).cast("int"))
 
 
 def day_start_ns(day: Column) -> Column:

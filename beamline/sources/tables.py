@@ -67,6 +67,9 @@ class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, root).readings``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        # Text and calendar functions render instants in the session time zone; the jobs state
+        # their zones explicitly and expect the session itself in UTC.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.root = root
 
