@@ -90,8 +90,8 @@ def ns_to_day(ts: Column) -> Column:
 
 
 def day_start_ns(day: Column) -> Column:
-    """Nanosecond instant of 00:00 UTC on ``day``."""
-    return F.unix_seconds(F.to_timestamp(day)) * F.lit(NS_PER_S)
+    """Nanosecond instant of 00:00 UTC on ``day`` (whatever the session time zone)."""
+    return F.unix_date(day).cast("long") * F.lit(NS_PER_DAY)
 
 
 def format_ns_utc(ts: Column) -> Column:

@@ -66,13 +66,6 @@ def align(
     return out.select("ts_ns", master_column, *[F.col(f"`{n}`").alias(alias) for n, alias in followers.items()])
 
 
-def latest_per_time(rows: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
-    """One row per ``keys``: the payload of the row with the greatest ``received_ns``."""
-    return rows.groupBy(*keys).agg(
-        *[F.max_by(F.col(c), F.col("received_ns")).alias(c) for c in payload]
-    )
-
-
 def zip_on_time(waveforms: DataFrame, groups: Mapping[str, Mapping[str, str]], group_column: str = "group") -> DataFrame:
     """Element counts of array series that must share timestamps, per group and time.
 

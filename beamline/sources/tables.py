@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from beamline.session import ensure_utc
+
 _S, _L, _D, _I = T.StringType(), T.LongType(), T.DoubleType(), T.IntegerType()
 
 
@@ -69,7 +71,7 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         # Text and calendar functions render instants in the session time zone; the jobs state
         # their zones explicitly and expect the session itself in UTC.
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        ensure_utc(spark)
         self.spark = spark
         self.root = root
 
