@@ -154,8 +154,12 @@ class Archive:
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
     @staticmethod
-    def _overwrite(df: DataFrame, path: str, partition: Sequence[str], max_records: int | None = None) -> None:
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition)
+    def _overwrite(df: DataFrame, path: str, partition: Sequence[str], max_records: int | None = None,
+                   rebalance: bool = True) -> None:
+        # The rebalance hint lets adaptive execution group rows by partition before writing: small
+        # partitions are merged into few files and a very large one (a hot day) is split over tasks.
+        out = df.hint("rebalance", *partition) if rebalance else df
+        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition)
         if max_records:
             writer = writer.option("maxRecordsPerFile", int(max_records))
         writer.parquet(path)
@@ -273,7 +277,8 @@ class Archive:
         after = {r["day"]: r["n"] for r in staged.groupBy("day").agg(F.count("*").alias("n")).collect()}
         if after != before:
             raise RuntimeError("compaction changed per-day row counts; the archive was left as it was")
-        self._overwrite(staged.sortWithinPartitions("day", "variable", "ts_ns"), self.data_path, ["day"], per_file)
+        self._overwrite(staged.sortWithinPartitions("day", "variable", "ts_ns"), self.data_path, ["day"], per_file,
+                        rebalance=False)
 
     def audit(self, spark: SparkSession) -> DataFrame:
         """Per variable and day: recorded and actual row counts and digests, and a status.
