@@ -155,7 +155,7 @@ def write_exports(texts: DataFrame, path: str, zone: str = DEFAULT_ZONE) -> tupl
         F.size("values").cast("int").alias("n_values"), "values", "time_text", "bad_field",
         F.col("ok").alias("accepted"),
     )
-    rows.write.mode("overwrite").partitionBy("accepted").parquet(path)
+    rows.hint("rebalance", "accepted").write.mode("overwrite").partitionBy("accepted").parquet(path)
     stored = texts.sparkSession.read.parquet(path)
     accepted = F.col("accepted").cast("boolean")
     samples = stored.filter(accepted).select(
