@@ -10,16 +10,16 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beamline.llm.chunks import _MARKS, _PLAIN_END, byte_symbols, cuts_at_spaces, read_file, split_chunks
+from beamline.llm.chunks import ChunkMemo, byte_symbols, cuts_at_spaces, read_file
 from beamline.llm.workers import worker_state
 
 
@@ -50,16 +50,13 @@ def merge_word(symbols: list[int], ranks: dict[tuple[int, int], tuple[int, int]]
     return [s for s in symbols if s >= 0]
 
 
-class BytePairCodec(dict):
-    """Encodes texts to ids and back; also the memo of chunks already encoded.
+class BytePairCodec(ChunkMemo):
+    """Encodes texts to ids and decodes them by a tokenizer file's vocabulary and merges."""
 
-    At most ``limit`` chunks are kept; when full, the memo starts afresh.
-    """
-
-    def __init__(self, spec: str, limit: int = 600_000):
+    def __init__(self, spec: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
-        super().__init__()
+        super().__init__(limit)
         parsed = json.loads(spec)
         model, added = parsed["model"], parsed.get("added_tokens") or []
         if model["type"] != "BPE" or not cuts_at_spaces(parsed) or any(a["normalized"] and not a["special"] for a in added):
@@ -77,46 +74,22 @@ class BytePairCodec(dict):
         self.added = {a["content"]: a["id"] for a in added}
         self.added_at = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         self.words = Tokenizer.from_str(spec).pre_tokenizer
-        self.byte_of = byte_of
-        self.limit = limit
-        self.marks = {m: self.merged(m.encode()) for m in _MARKS}
 
-    def merged(self, word: bytes) -> bytes:
-        """The ids of one pre-token as little-endian 32-bit integers."""
-        return np.array(merge_word([self.first[b] for b in word], self.ranks), dtype="<u4").tobytes()
+    def word(self, letters: str) -> bytes:
+        return array("I", merge_word([self.first[b] for b in letters.encode()], self.ranks)).tobytes()
 
     def plain(self, text: str) -> bytes:
         """The ids of a text without added tokens, pre-token by pre-token."""
-        return b"".join(self.merged(w.translate(self.byte_of).encode("latin-1")) for w, _ in self.words.pre_tokenize_str(text))
+        return b"".join(self.word(text[a:b]) for _, (a, b) in self.words.pre_tokenize_str(text))
 
-    def piece(self, text: str) -> bytes:
+    def whole(self, text: str) -> bytes:
         """The ids of any text; strings of added tokens in it become those tokens."""
         out, end = [], 0
         for found in self.added_at.finditer(text):
-            out += [self.plain(text[end : found.start()]), np.array([self.added[found[0]]], dtype="<u4").tobytes()]
+            out += [self.plain(text[end : found.start()]), array("I", [self.added[found[0]]]).tobytes()]
             end = found.end()
         return b"".join([*out, self.plain(text[end:])])
 
-    def __missing__(self, chunk: str) -> bytes:
-        if chunk.isalpha() and max(chunk) < _PLAIN_END:
-            ids = self.merged(f" {chunk}".encode())
-        elif chunk[-1:] in self.marks and (stem := chunk[:-1]).isalpha() and max(stem) < _PLAIN_END:
-            ids = (self.get(stem) or self.merged(f" {stem}".encode())) + self.marks[chunk[-1]]
-        else:
-            ids = self.piece(f" {chunk}")
-        if len(chunk) <= 64:
-            if len(self) >= self.limit:
-                self.clear()
-            self[chunk] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text as little-endian 32-bit integers; a null text counts as empty."""
-        if not text:
-            return b""
-        first, *rest = split_chunks(text)
-        return self.piece(first) + b"".join(map(self.__getitem__, rest))
-
     def decode(self, ids: bytes) -> str:
         """The text of ids; bytes that are no valid UTF-8 become replacement characters."""
         return b"".join(map(self.strings.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")

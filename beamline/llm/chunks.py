@@ -1,27 +1,22 @@
 """Encoding texts piece by piece with a memo of the pieces seen before.
 
 A byte-level pre-tokenizer always starts a new token at a space that follows
-a non-space character.  Cutting a text there and encoding the pieces one by
-one therefore gives the ids of the whole text, and natural text repeats its
-pieces, so most of them are a dictionary lookup.
+a non-space character, and around a line feed between two such characters.
+Cutting a text there and encoding the pieces one by one therefore gives the
+ids of the whole text, and natural text repeats its pieces, so most of them
+are a dictionary lookup.
 """
 
 from __future__ import annotations
 
 import json
 import re
-
-import numpy as np
+from array import array
 
 _CUT = re.compile(r"(?<=\S) ")
-_SPACE_RUN = re.compile(r"\A |\s ")
-_PLAIN_END = "ɐ"  # letters below are letters in every Unicode version
-_MARKS = frozenset(".,!?;:")
-
-
-def split_chunks(text: str) -> list[str]:
-    """``text`` cut at every space that follows a non-space character; those spaces are dropped."""
-    return _CUT.split(text) if _SPACE_RUN.search(text) else text.split(" ")
+_SPACE_RUN = re.compile(r"\s\s")
+_SIGNS = frozenset("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
+_LATIN_END = "ɐ"  # letters below are letters in every Unicode version
 
 
 def byte_symbols() -> list[str]:
@@ -32,7 +27,7 @@ def byte_symbols() -> list[str]:
 
 
 def cuts_at_spaces(spec: dict) -> bool:
-    """True if a tokenizer file's rules allow its texts to be cut by ``split_chunks``."""
+    """True if a tokenizer file's rules allow its texts to be cut into chunks."""
     pre = spec.get("pre_tokenizer") or {}
     added = spec.get("added_tokens") or []
     return (
@@ -44,42 +39,43 @@ def cuts_at_spaces(spec: dict) -> bool:
     )
 
 
-class ChunkEncoder(dict):
-    """Maps a chunk (without the space before it) to its ids as little-endian 32-bit integers.
+class ChunkMemo(dict):
+    """Maps a chunk to its ids as little-endian 32-bit integers, encoding it when first seen.
 
-    At most ``limit`` chunks are kept; when full, the memo starts afresh.
+    A chunk is what follows a single space, or a single line feed and what
+    follows it.  At most ``limit`` chunks are kept; when full, the memo starts
+    afresh.  Subclasses encode a pre-token (``word``) and any text (``whole``).
     """
 
-    def __init__(self, spec: str, limit: int = 600_000):
-        from tokenizers import Tokenizer
-
+    def __init__(self, limit: int):
         super().__init__()
-        parsed = json.loads(spec)
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
         self.limit = limit
-        self.by_chunk = cuts_at_spaces(parsed)
-        self.table = dict(enumerate(byte_symbols()))
-        self.tokenize = self.tokenizer.model.tokenize
-        self.marks = {m: self.whole(m) for m in _MARKS}
+        self.signs: dict[str, bytes] = {}
+
+    def word(self, letters: str) -> bytes:
+        raise NotImplementedError
 
     def whole(self, text: str) -> bytes:
-        """The ids of a text encoded in one piece."""
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        raise NotImplementedError
 
-    def word(self, letters: str) -> bytes:
-        """The ids of a space and a word of letters, which is a single pre-token."""
-        shown = f" {letters}".encode().decode("latin-1").translate(self.table)
-        return np.array([t.id for t in self.tokenize(shown)], dtype="<u4").tobytes()
+    def sign(self, text: str) -> bytes:
+        """The ids of one character that is a pre-token of its own."""
+        if text not in self.signs:
+            self.signs[text] = self.whole(text)
+        return self.signs[text]
 
     def __missing__(self, chunk: str) -> bytes:
-        if chunk.isalpha() and max(chunk) < _PLAIN_END:
-            ids = self.word(chunk)
-        elif chunk[-1:] in self.marks and (stem := chunk[:-1]).isalpha() and max(stem) < _PLAIN_END:
-            ids = (self.get(stem) or self.word(stem)) + self.marks[chunk[-1]]
+        after_line = chunk[:1] == "\n"
+        body = chunk[1:] if after_line else chunk
+        stem, end = (body[:-1], body[-1]) if body[-1:] in _SIGNS else (body, "")
+        if stem.isalpha() and max(stem) < _LATIN_END:
+            ids = self.word(stem if after_line else f" {stem}")
+            if end:
+                ids += self.sign(end)
         else:
-            ids = self.whole(f" {chunk}")
+            ids = self.whole(body if after_line else f" {body}")
+        if after_line:
+            ids = self.sign("\n") + ids
         if len(chunk) <= 64:
             if len(self) >= self.limit:
                 self.clear()
@@ -90,12 +86,38 @@ class ChunkEncoder(dict):
         """The ids of a whole text; a null text counts as empty."""
         if not text:
             return b""
-        if not self.by_chunk:
-            return self.whole(text)
-        first, *rest = split_chunks(text)
+        if text[0] == " " or _SPACE_RUN.search(text):
+            first, *rest = _CUT.split(text)
+            return self.whole(first) + b"".join(self.whole(f" {c}") if c[:1] == "\n" else self[c] for c in rest)
+        first, *rest = text.replace("\n", " \n").split(" ")
         return self.whole(first) + b"".join(map(self.__getitem__, rest))
 
 
+class ChunkEncoder(ChunkMemo):
+    """Encodes texts as a file of the tokenizers library says."""
+
+    def __init__(self, spec: str, limit: int = 1_000_000):
+        from tokenizers import Tokenizer
+
+        super().__init__(limit)
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.by_chunk = cuts_at_spaces(json.loads(spec))
+        self.table = dict(enumerate(byte_symbols()))
+        self.tokenize = self.tokenizer.model.tokenize
+
+    def word(self, letters: str) -> bytes:
+        shown = letters.encode().decode("latin-1").translate(self.table)
+        return array("I", [t.id for t in self.tokenize(shown)]).tobytes()
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        return super().encode(text) if self.by_chunk else self.whole(text or "")
+
+
 def read_file(path: str) -> str:
     """A small text file (a tokenizer's description) read on the driver."""
     with open(path, encoding="utf-8") as file:

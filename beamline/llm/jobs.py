@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beamline.llm import bpe, embeddings, packing, simhash
+from beamline.llm import bpe, embeddings, packing, personal_data, quality, repeated_lines, simhash, toxicity
 from beamline.llm import token_counts as counting
 from beamline.llm import token_files as files
 from beamline.session import new_work_dir
@@ -65,3 +65,42 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of vectors of one label with a cosine of at least 0.98."""
     return embeddings.near_duplicates(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"), least=0.98)
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether it passes the limits of its language and source."""
+    return quality.judge(documents(spark, folder))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, places and a digest of the personal data in every document."""
+    base = personal_data.BASE_KINDS
+
+    def count(spans: Column, kind: int) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+    def summary(spans: Column) -> Column:
+        counts = [count(spans, i).alias(f"n_{k.name}") for i, k in enumerate(base)]
+        digest = F.sha2(personal_data.listed(F.filter(spans, lambda s: s["kind"] < len(base))).cast("binary"), 256)
+        return F.struct(*counts, digest.alias("base_sha256"), personal_data.listed(spans).alias("spans"))
+
+    found = personal_data.find_personal_data(documents(spark, folder))
+    return found.select("doc_id", quality.let(F.col("found"), summary).alias("s")).select("doc_id", "s.*")
+
+
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """Toxicity of every document, with models that learn from the labels of two thirds of them."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    scored = toxicity.score_texts(docs, toxicity.labelled_texts(docs, labels))
+    return scored.select(
+        "doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
+
+
+def first_copies_of_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with only the first copy of each repeated passage of lines, and how many characters went."""
+    docs = documents(spark, folder)
+    size = F.length(F.coalesce("text", F.lit("")))
+    kept = repeated_lines.remove_repeated_runs(docs.select("doc_id", "text", size.alias("chars_before")))
+    return kept.select("doc_id", "text", (F.col("chars_before") - size).cast("long").alias("removed_chars"))
