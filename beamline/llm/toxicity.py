@@ -139,7 +139,7 @@ def score_texts(docs: DataFrame, examples: DataFrame, key: str = "doc_id", text:
             found = np.array([evidence(shared.value, x) for x in batch.column(1).to_pylist()]).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.T.copy())], ["row_key", *names])
 
-    fit = labelled.where(part == 0).limit(FIT_ROWS).mapInArrow(weigh, f"row_key int, {columns}").toPandas()
+    fit = labelled.where(part == 0).mapInArrow(weigh, f"row_key int, {columns}").limit(FIT_ROWS).toPandas()
     x = np.column_stack([np.ones(len(fit)), fit[names], np.sqrt(fit["telling"]), np.log1p(fit["telling_sum"])])
     weights = fit_curve(np.delete(x, 3, axis=1), fit["row_key"].to_numpy(dtype=np.float64)).tolist()
 
