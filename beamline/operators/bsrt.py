@@ -102,7 +102,7 @@ def emittance(rows: DataFrame, unit_change_ns: int = UNIT_CHANGE_NS) -> DataFram
     k = F.when(F.col("ts_ns") < F.lit(unit_change_ns), F.lit(1.0)).otherwise(F.lit(1000.0))
 
     def plane(sig: str, lsf: str, beta: str) -> Column:
-        return _finite((F.col(sig) * F.col(sig) - (F.col(lsf) / k) * (F.col(lsf) / k)) / F.col(beta))
+        return _finite(F.try_divide(F.col(sig) * F.col(sig) - (F.col(lsf) / k) * (F.col(lsf) / k), F.col(beta)))
 
     per_element = rows.select("beam", "ts_ns", "slot", "energy",
                               plane("sigma_h", "lsf_h", "beta_h").alias("_eh"),

@@ -91,13 +91,14 @@ def clean_name(col):
     return F.when(replaced.rlike("^[0-9]"), F.concat(F.lit("_"), replaced)).otherwise(replaced)
 
 
-def node_depths(nodes: DataFrame, max_depth: int = 64) -> DataFrame:
+def node_depths(nodes: DataFrame) -> DataFrame:
     """``(path, depth)``: edges from the root, following ``parent_path``.
 
     Resolved level by level: each round joins the children of the newest
     level (a checked broadcast of that level) and checkpoints the result, so
     every round starts from stored rows rather than a growing plan.  The
-    loop runs once per level of the tree, at most ``max_depth`` times.
+    loop runs once per level of the tree; more levels than nodes mean that
+    paths repeat in a circle, which is an error.
     """
     from beamline.session import checkpoint_root
 
@@ -105,7 +106,10 @@ def node_depths(nodes: DataFrame, max_depth: int = 64) -> DataFrame:
     links = nodes.select("path", "parent_path")
     frontier = links.filter(F.col("parent_path").isNull()).select("path", F.lit(0).alias("depth")).checkpoint(eager=True)
     levels = [frontier]
-    for _ in range(max_depth):
+    n_nodes = links.count()
+    while True:
+        if len(levels) > n_nodes:
+            raise ValueError("the tree has a circle of parents")
         nxt = (
             links.alias("c")
             .join(checked_broadcast(frontier).alias("p"), F.col("c.parent_path") == F.col("p.path"))

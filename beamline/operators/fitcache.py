@@ -9,8 +9,6 @@ the caller chooses (the cluster's shared checkpoint folder in the jobs).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,19 +22,18 @@ class FitCache:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        local = self.path.replace("file:", "")
-        if not os.path.isdir(local):
+    def _versions(self, spark: SparkSession) -> list[int]:
+        """Complete versions, listed through the cluster's file system."""
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path(self.path)):
             return []
-        out = []
-        for name in os.listdir(local):
-            if name.startswith("v") and os.path.exists(os.path.join(local, name, "_SUCCESS")):
-                out.append(int(name[1:]))
-        return sorted(out)
+        names = [s.getPath().getName() for s in fs.listStatus(path(self.path)) if s.isDirectory()]
+        return sorted(int(n[1:]) for n in names if n[:1] == "v" and fs.exists(path(f"{self.path}/{n}/_SUCCESS")))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The newest version of the table (empty with the fit schema when none exists)."""
-        versions = self._versions()
+        versions = self._versions(spark)
         if not versions:
             schema = T.StructType(GROWTH_SCHEMA.fields + [T.StructField("run", T.IntegerType())])
             return spark.createDataFrame([], schema)
@@ -44,7 +41,7 @@ class FitCache:
 
     def refresh(self, spark: SparkSession, points: DataFrame, requests: DataFrame, force: bool = False) -> int:
         """Fits missing (or, forced, all) requested keys; returns the new version number."""
-        versions = self._versions()
+        versions = self._versions(spark)
         run = (versions[-1] + 1) if versions else 1
         wanted = requests.select(*KEY).distinct()
         existing = self.read(spark)

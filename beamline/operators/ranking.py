@@ -29,9 +29,13 @@ def global_row_number(df: DataFrame, order: Sequence[str], name: str = "rank", p
     """Adds ``name`` = 1-based position of each row in ascending ``order``.
 
     ``order`` must be a total order (unique), or equal rows get arbitrary
-    but consistent numbers.
+    but consistent numbers.  The ordered rows are checkpointed: partitioned
+    anew, they could be cut elsewhere than where they were counted.
     """
+    from beamline.session import checkpoint_root
+
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order)
@@ -39,6 +43,7 @@ def global_row_number(df: DataFrame, order: Sequence[str], name: str = "rank", p
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_loc", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .checkpoint(eager=True)
     )
     counts = sorted((r["_pid"], r["_n"]) for r in ranged.groupBy("_pid").agg(F.count("*").alias("_n")).collect())
     offsets, running = [], 0

@@ -23,9 +23,11 @@ CHUNK_ROWS = 200_000
 
 
 def chunked(df: DataFrame, series: Sequence[str], halo: int, index: str = "i", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Rows keyed by ``_chunk`` with the previous chunk's last ``halo`` rows copied in (``_halo`` true)."""
-    if halo >= chunk_rows:
-        raise ValueError("halo must be smaller than the chunk")
+    """Rows keyed by ``_chunk`` with the previous chunk's last ``halo`` rows copied in (``_halo`` true).
+
+    Chunks grow with the halo, so that a long frame still reaches back into one chunk only.
+    """
+    chunk_rows = max(chunk_rows, 2 * halo)
     pos = F.col(index) - F.lit(1)
     own = df.withColumn("_chunk", F.floor(pos / F.lit(chunk_rows)).cast("long")).withColumn("_halo", F.lit(False))
     tail = (

@@ -43,7 +43,7 @@ def stream_ingest_archive(spark: SparkSession, root: str) -> DataFrame:
     """The scalar feed read as a stream and mirrored into a fresh archive."""
     archive = Archive(new_work_dir(spark, "archive"))
     work = new_work_dir(spark, "stream-ingest")
-    stream = streaming.feed_stream(spark, root, file_glob="readings.parquet", files_per_batch=1)
+    stream = streaming.table_stream(spark, root)
     query = streaming.stream_ingest(stream, Tables(spark, root).signal_catalog, archive, f"{work}/checkpoint")
     query.awaitTermination()
     return archive.read(spark)
@@ -96,7 +96,7 @@ def checksum_audit(spark: SparkSession, root: str) -> DataFrame:
 def stream_arrival_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Arrival counts and delays per variable and arrival hour, computed by a streaming aggregate."""
     work = new_work_dir(spark, "arrivals")
-    stream = streaming.feed_stream(spark, root, file_glob="readings.parquet", files_per_batch=1)
+    stream = streaming.table_stream(spark, root)
     query = streaming.monitor_arrivals(stream, f"{work}/output", f"{work}/checkpoint")
     query.awaitTermination()
     return streaming.read_monitor(spark, f"{work}/output")

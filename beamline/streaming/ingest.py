@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from beamline.functions.times import NS_PER_HOUR, NS_PER_S, floor_div
 from beamline.sources.archive import Archive
-from beamline.sources.tables import SCHEMAS
+from beamline.sources.tables import SCHEMAS, table_path
 
 LATE_NS = NS_PER_HOUR
 
@@ -30,6 +30,15 @@ def feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The whole ``readings`` table of ``root`` as a stream, be it one file or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, "readings"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return feed_stream(spark, table_path(root, "readings"))
+    return feed_stream(spark, root, file_glob=path.getName(), files_per_batch=1)
+
+
 def stream_ingest(stream: DataFrame, catalog: DataFrame, archive: Archive, checkpoint: str, available_now: bool = True):
     """Starts the ingest query; returns the running ``StreamingQuery``."""
 
