@@ -53,7 +53,7 @@ def merge_word(symbols: list[int], ranks: dict[tuple[int, int], tuple[int, int]]
 class BytePairCodec(ChunkMemo):
     """Encodes texts to ids and decodes them by a tokenizer file's vocabulary and merges."""
 
-    def __init__(self, spec: str, limit: int = 1_000_000):
+    def __init__(self, spec: str, limit: int = 500_000):
         from tokenizers import Tokenizer
 
         super().__init__(limit)
