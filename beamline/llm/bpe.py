@@ -99,12 +99,16 @@ def codec(shared, spec_id: str) -> BytePairCodec:
     return worker_state(("byte pair codec", spec_id), lambda: BytePairCodec(shared.value))
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", decode: bool = False
+) -> DataFrame:
     """``key`` and ``ids`` (little-endian 32-bit integers as binary) of every row's whole text.
 
     Ids equal those of the tokenizers library without special tokens added.
     A null or empty text has no ids; repeated rows and null keys stay; an
-    empty table gives no rows; other columns are ignored.
+    empty table gives no rows; other columns are ignored.  With ``decode``,
+    the column ``decoded`` has the text that the ids stand for, made in the
+    same worker, so that only one memo of words is held.
     """
     spec = read_file(tokenizer_file)
     shared, spec_id = docs.sparkSession.sparkContext.broadcast(spec), str(hash(spec))
@@ -113,11 +117,14 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared, spec_id)
         for batch in batches:
-            ids = pa.array(map(own.encode, batch.column(1).to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["row_key", "ids"])
+            ids = [own.encode(x) for x in batch.column(1).to_pylist()]
+            columns = {"row_key": batch.column(0), "ids": pa.array(ids, pa.binary())}
+            if decode:
+                columns["decoded"] = pa.array(map(own.decode, ids), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(key).alias("row_key"), F.col(text).alias("row_text"))
-    return rows.mapInArrow(encode, f"row_key {key_type}, ids binary").withColumnRenamed("row_key", key)
+    return rows.mapInArrow(encode, f"row_key {key_type}, ids binary" + ", decoded string" * decode).withColumnRenamed("row_key", key)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", to: str = "decoded") -> DataFrame:

@@ -47,8 +47,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def codec_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's BPE ids and of the text decoded from them."""
-    tokenizer = tokenizer_path("byte_bpe_50k.json")
-    decoded = bpe.decode_ids(bpe.encode_texts(documents(spark, folder), tokenizer), tokenizer)
+    decoded = bpe.encode_texts(documents(spark, folder), tokenizer_path("byte_bpe_50k.json"), decode=True)
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

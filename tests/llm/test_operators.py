@@ -72,6 +72,7 @@ def test_bpe_round_trip(docs, empty, expected_ids):
     rows = bpe.decode_ids(bpe.encode_texts(docs, file), file).collect()
     assert {r.doc_id: ids_of(r.ids) for r in rows} == expected_ids
     assert {r.doc_id: r.decoded for r in rows} == {i: t or "" for i, t in enumerate(TEXTS)}
+    assert sorted(bpe.encode_texts(docs, file, decode=True).collect()) == sorted(rows)
     assert bpe.encode_texts(empty, file).count() == 0
 
 
