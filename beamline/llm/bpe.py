@@ -15,11 +15,12 @@ from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beamline.llm.chunks import ChunkMemo, byte_symbols, cuts_at_spaces, read_file
+from beamline.llm.chunks import ChunkMemo, as_binary, byte_symbols, cuts_at_spaces, read_file, text_slices, values_of
 from beamline.llm.workers import worker_state
 
 
@@ -56,8 +57,8 @@ class BytePairCodec(ChunkMemo):
     def __init__(self, spec: str, limit: int = 500_000):
         from tokenizers import Tokenizer
 
-        super().__init__(limit)
         parsed = json.loads(spec)
+        super().__init__(parsed, limit)
         model, added = parsed["model"], parsed.get("added_tokens") or []
         if model["type"] != "BPE" or not cuts_at_spaces(parsed) or any(a["normalized"] and not a["special"] for a in added):
             raise ValueError("a byte-level BPE tokenizer file without text normalisation is needed")
@@ -69,10 +70,11 @@ class BytePairCodec(ChunkMemo):
         shown = byte_symbols()
         self.first = [vocab[c] for c in shown]
         byte_of = {ord(c): b for b, c in enumerate(shown)}
-        self.strings = {i: piece.translate(byte_of).encode("latin-1") for piece, i in vocab.items()}
-        self.strings |= {a["id"]: a["content"].encode() for a in added}
-        self.added = {a["content"]: a["id"] for a in added}
-        self.added_at = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
+        strings = {i: piece.translate(byte_of).encode("latin-1") for piece, i in vocab.items()}
+        strings |= {a["id"]: a["content"].encode() for a in added}
+        self.strings = pa.array([strings.get(i) for i in range(max(strings) + 1)], pa.binary())
+        self.added_ids = {a["content"]: a["id"] for a in added}
+        self.added_at = re.compile("|".join(map(re.escape, sorted(self.added_ids, key=len, reverse=True))) or r"(?!)")
         self.words = Tokenizer.from_str(spec).pre_tokenizer
 
     def word(self, letters: str) -> bytes:
@@ -86,13 +88,15 @@ class BytePairCodec(ChunkMemo):
         """The ids of any text; strings of added tokens in it become those tokens."""
         out, end = [], 0
         for found in self.added_at.finditer(text):
-            out += [self.plain(text[end : found.start()]), array("I", [self.added[found[0]]]).tobytes()]
+            out += [self.plain(text[end : found.start()]), array("I", [self.added_ids[found[0]]]).tobytes()]
             end = found.end()
         return b"".join([*out, self.plain(text[end:])])
 
-    def decode(self, ids: bytes) -> str:
-        """The text of ids; bytes that are no valid UTF-8 become replacement characters."""
-        return b"".join(map(self.strings.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The texts of the ids between ``bounds``; bytes that are no valid UTF-8 become replacement characters."""
+        data, places = values_of(self.strings.take(pa.array(ids)), "u1")
+        held, ends = data.tobytes(), places[bounds].tolist()
+        return pa.array((held[a:b].decode("utf-8", "replace") for a, b in pairwise(ends)), pa.string())
 
 
 def codec(shared, spec_id: str) -> BytePairCodec:
@@ -116,11 +120,11 @@ def encode_texts(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared, spec_id)
-        for batch in batches:
-            ids = [own.encode(x) for x in batch.column(1).to_pylist()]
-            columns = {"row_key": batch.column(0), "ids": pa.array(ids, pa.binary())}
+        for batch in text_slices(batches):
+            ids, bounds = own.encode(batch.column(1))
+            columns = {"row_key": batch.column(0), "ids": as_binary(ids, bounds)}
             if decode:
-                columns["decoded"] = pa.array(map(own.decode, ids), pa.string())
+                columns["decoded"] = own.decode(ids, bounds)
             yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(key).alias("row_key"), F.col(text).alias("row_text"))
@@ -135,8 +139,9 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", to: st
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared, spec_id)
         for batch in batches:
-            texts = (None if x is None else own.decode(x) for x in batch.column(ids).to_pylist())
-            yield batch.append_column(to, pa.array(texts, pa.string()))
+            stored = batch.column(ids)
+            texts = own.decode(*values_of(stored.fill_null(b""), "<u4"))
+            yield batch.append_column(to, pa.compute.if_else(stored.is_valid(), texts, None))
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(decode, f"{columns}, `{to}` string")

@@ -10,6 +10,7 @@ whole ones.  The last documents of a partition are cut to fill what is open.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beamline.llm.chunks import ChunkEncoder, read_file
+from beamline.llm.chunks import ChunkEncoder, read_file, text_slices
 from beamline.llm.workers import worker_state
 
 SEQUENCES_PER_TASK = 1 << 40
@@ -105,14 +106,13 @@ def pack_documents(
     spec = read_file(tokenizer_file)
     shared, spec_id = docs.sparkSession.sparkContext.broadcast(spec), str(hash(spec))
     key_type = docs.schema[key].dataType.simpleString()
-    end = np.array([end_id], dtype="<u4").tobytes()
     names = ["row_key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_state(("chunk encoder", spec_id), lambda: ChunkEncoder(shared.value))
         packer = SequencePacker(size, TaskContext.get().partitionId() * SEQUENCES_PER_TASK)
         held = None
-        for batch in batches:
+        for batch in text_slices(batches):
             if held is not None:
                 yield from pieces(held, encoder, packer.add)
             held = batch
@@ -125,12 +125,12 @@ def pack_documents(
     def pieces(batch: pa.RecordBatch, encoder: ChunkEncoder, place) -> Iterator[pa.RecordBatch]:
         at: list[int] = []
         rows: list[tuple] = []
-        for i, value in enumerate(batch.column(1).to_pylist()):
-            ids = encoder.encode(value) + end
-            total = len(ids) // 4
-            for start, length, sequence, offset in place(total):
+        found, bounds = encoder.encode(batch.column(1), end_id)
+        ids = found.tobytes()
+        for i, (first, last) in enumerate(pairwise(bounds.tolist())):
+            for start, length, sequence, offset in place(last - first):
                 at.append(i)
-                rows.append((start, length, ids[4 * start : 4 * (start + length)], total, sequence, offset))
+                rows.append((start, length, ids[4 * (first + start) : 4 * (first + start + length)], last - first, sequence, offset))
         if rows:
             kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beamline.llm.chunks import ChunkEncoder, read_file
+from beamline.llm.chunks import ChunkEncoder, as_binary, read_file, text_slices, values_of
 from beamline.llm.huffman import BlockCoder, code_lengths
 from beamline.llm.workers import worker_state
 
@@ -26,28 +26,27 @@ BLOCK_IDS = 1 << 20
 CODE_BITS = 20
 
 
-def _ids(stored: bytes, n: int) -> np.ndarray:
-    """Staged ids take two bytes each where all of a document's fit."""
-    return np.frombuffer(stored, dtype="<u2" if len(stored) == 2 * n else "<u4")
+def id_type(spec: str, end_id: int) -> str:
+    """Staged ids take two bytes each if the vocabulary allows it."""
+    from tokenizers import Tokenizer
 
+    return "<u2" if max(end_id, *Tokenizer.from_str(spec).get_vocab().values()) < 1 << 16 else "<u4"
 
-def stage_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, key: str, text: str) -> DataFrame:
+
+def stage_ids(docs: DataFrame, folder: str, spec: str, end_id: int, key: str, text: str) -> DataFrame:
     """Every document's ids in ascending key order, with the ids before it in its part."""
     spark = docs.sparkSession
-    spec = read_file(tokenizer_file)
+    kind = id_type(spec, end_id)
     shared, spec_id = spark.sparkContext.broadcast(spec), str(hash(spec))
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_state(("chunk encoder", spec_id), lambda: ChunkEncoder(shared.value))
         part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            found = [np.frombuffer(encoder.encode(x) + end, dtype="<u4") for x in batch.column(1).to_pylist()]
-            sizes = [x.size for x in found]
-            *starts, before = accumulate(sizes, initial=before)
-            small = [(x.astype("<u2") if x.max() < 1 << 16 else x).tobytes() for x in found]
-            columns = [pa.array([part] * len(found), pa.int32()), pa.array(starts, pa.int64()), batch.column(0)]
-            columns += [pa.array(sizes, pa.int64()), pa.array(small, pa.binary())]
+        for batch in text_slices(batches):
+            ids, bounds = encoder.encode(batch.column(1), end_id)
+            columns = [pa.array(np.full(batch.num_rows, part, dtype=np.int32)), pa.array(before + bounds[:-1]), batch.column(0)]
+            columns += [pa.array(np.diff(bounds)), as_binary(ids.astype(kind), bounds)]
+            before += int(bounds[-1])
             yield pa.RecordBatch.from_arrays(columns, ["part", "before", "row_key", "n", "ids"])
 
     rows = docs.select(F.col(key).alias("row_key"), F.col(text).alias("row_text"))
@@ -58,20 +57,19 @@ def stage_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, ke
     return spark.read.schema(schema).parquet(folder)
 
 
-def id_counts(staged: DataFrame) -> np.ndarray:
+def id_counts(staged: DataFrame, kind: str) -> np.ndarray:
     """How often each id occurs; the result is as long as the vocabulary, whatever the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for stored, n in zip(batch.column(0), batch.column(1)):
-                own = np.bincount(_ids(stored.as_py(), n.as_py()), minlength=total.size)
-                own[: total.size] += total
-                total = own
+            own = np.bincount(values_of(batch.column(0), kind)[0], minlength=total.size)
+            own[: total.size] += total
+            total = own
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total[ids], pa.int64())], ["id", "n"])
 
-    rows = staged.select("ids", "n").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    rows = staged.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(1 + max((r.id for r in rows), default=0), dtype=np.int64)
     counts[[r.id for r in rows]] = [r.n for r in rows]
     return counts
@@ -88,8 +86,10 @@ def write_tokens(
     the whole corpus, so ids are first staged under ``folder``/staged.
     """
     spark = docs.sparkSession
-    staged = stage_ids(docs, f"{folder}/staged", tokenizer_file, end_id, key, text)
-    lengths = code_lengths(id_counts(staged), CODE_BITS)
+    spec = read_file(tokenizer_file)
+    kind = id_type(spec, end_id)
+    staged = stage_ids(docs, f"{folder}/staged", spec, end_id, key, text)
+    lengths = code_lengths(id_counts(staged, kind), CODE_BITS)
     spark.createDataFrame(list(enumerate(lengths.tolist())), "id int, bits int").coalesce(1).write.parquet(f"{folder}/codebook")
 
     # One number per part of the staged table, which has as many as a shuffle has partitions.
@@ -99,23 +99,23 @@ def write_tokens(
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths, bases = shared.value
-        coder, held, size, kind, follows = BlockCoder(lengths), [], 0, None, None
+        coder, held, size, key_kind, follows = BlockCoder(lengths), [], 0, None, None
 
         def block() -> pa.RecordBatch:
             bits, checkpoints = coder.encode(np.concatenate([x for *_, x in held]))
             starts, keys, sizes = ([row[i] for row in held] for i in range(3))
             values = [starts[0], keys, sizes, checkpoints.tolist(), bits]
-            kinds = [pa.int64(), pa.list_(kind), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+            kinds = [pa.int64(), pa.list_(key_kind), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], ["start", "keys", "sizes", "checkpoints", "bits"])
 
         for batch in batches:
-            kind = batch.schema.field("row_key").type
+            key_kind = batch.schema.field("row_key").type
             for part, before, row_key, n, ids in zip(*(c.to_pylist() for c in batch.columns)):
                 start = bases[part] + before
                 if held and (size >= BLOCK_IDS or start != follows):
                     yield block()
                     held, size = [], 0
-                held.append((start, row_key, n, _ids(ids, n)))
+                held.append((start, row_key, n, np.frombuffer(ids, dtype=kind)))
                 size, follows = size + n, start + n
         if held:
             yield block()

@@ -7,10 +7,11 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from beamline.llm import bpe, embeddings, huffman, packing, personal_data, quality, repeated_lines, simhash, token_counts, token_files, toxicity
+from beamline.llm import bpe, chunks, embeddings, huffman, packing, personal_data, quality, repeated_lines, simhash, token_counts, token_files, toxicity
 
 # Made up for these tests: personal data, toxic words and texts are invented.
 PASSAGE = "\n".join(f"line {i} of a passage that several documents share word for word" for i in range(6))
@@ -76,6 +77,19 @@ def test_bpe_round_trip(docs, empty, expected_ids):
     assert bpe.encode_texts(empty, file).count() == 0
 
 
+@pytest.mark.parametrize("coder", [chunks.ChunkEncoder, bpe.BytePairCodec])
+def test_chunks_give_the_ids_of_whole_texts(coder):
+    from tokenizers import Tokenizer
+
+    file = tokenizer_file("byte_bpe_50k.json")
+    rng = np.random.default_rng(6)
+    parts = [" ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\u3000", "\x1c", "\x85", "a", "word", "'s", "12", "é", "日本", "<", "|>", "<|endoftext|>", ",", "...", "😀", "ǅ", "_"]
+    texts = ["".join(rng.choice(parts, n)) for n in rng.integers(0, 14, 5000)]
+    ids, bounds = coder(chunks.read_file(file)).encode(pa.array([None, *texts]), 0)
+    found = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+    assert found == [[0], *([*e.ids, 0] for e in Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False))]
+
+
 def test_token_files_round_trip(spark, docs, empty, expected_ids, tmp_path):
     file = tokenizer_file("byte_bpe_50k.json")
     token_files.write_tokens(docs, f"{tmp_path}/some", file)
