@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beamline.functions.times import bucket_start
+from beamline.functions.times import bucket_start, floor_div
 from beamline.operators.samples import in_window
 
 AGGREGATES = {
@@ -79,7 +79,7 @@ def grid_neighbours(samples: DataFrame, names: DataFrame, t1: int, t2: int, step
     """
     last_k = (t2 - 1 - t1) // step_ns
     lo, hi = t1 - horizon_ns, t1 + last_k * step_ns + horizon_ns
-    cell = F.least(F.greatest(F.floor((F.col("ts_ns") - F.lit(t1)) / F.lit(step_ns)), F.lit(-1)), F.lit(last_k)).cast("long")
+    cell = F.least(F.greatest(floor_div(F.col("ts_ns") - F.lit(t1), step_ns), F.lit(-1)), F.lit(last_k)).cast("long")
     point = F.struct(F.col("ts_ns").alias("t"), F.col("value").alias("v"))
     cells = (
         samples.filter((F.col("ts_ns") >= lo) & (F.col("ts_ns") <= hi))

@@ -21,7 +21,8 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -148,10 +149,14 @@ class Archive:
 
     # -- writing -------------------------------------------------------------
 
-    def _stage(self, df: DataFrame, partition: Sequence[str]) -> DataFrame:
-        path = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        df.write.partitionBy(*partition).parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
+    @contextmanager
+    def _staged(self, df: DataFrame, partition: Sequence[str], max_records: int = 0) -> Iterator[DataFrame]:
+        """A written copy of ``df``, removed after use; if its use fails it stays, as it may be the only whole copy."""
+        spark, path = df.sparkSession, f"{self.root}/_staging/{uuid.uuid4().hex}"
+        df.write.partitionBy(*partition).option("maxRecordsPerFile", max_records).parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
     @staticmethod
     def _overwrite(df: DataFrame, path: str, partition: Sequence[str], max_records: int | None = None,
@@ -174,10 +179,10 @@ class Archive:
 
     def _write_days(self, spark: SparkSession, new_rows: DataFrame, touched_days: list) -> None:
         """Replaces the touched days of ``data`` (and their digests) with ``new_rows``."""
-        staged = self._stage(new_rows.select(*[c for c in DATA_SCHEMA.fieldNames()]), ["day"])
-        self._overwrite(staged, self.data_path, ["day"])
-        self._overwrite(digests(staged), self.digest_path, ["day"])
-        kept = {r["day"] for r in staged.select("day").distinct().collect()}
+        with self._staged(new_rows.select(*DATA_SCHEMA.fieldNames()), ["day"]) as staged:
+            self._overwrite(staged, self.data_path, ["day"])
+            self._overwrite(digests(staged), self.digest_path, ["day"])
+            kept = {r["day"] for r in staged.select("day").distinct().collect()}
         emptied = [{"day": d} for d in touched_days if d not in kept]
         self._empty_partitions(spark, self.data_path, DATA_SCHEMA, emptied)
         self._empty_partitions(spark, self.digest_path, DIGEST_SCHEMA, emptied)
@@ -219,13 +224,16 @@ class Archive:
         self._write_days(spark, merged, days)
 
     def delete_variable(self, spark: SparkSession, name: str) -> None:
-        """Removes every sample of ``name`` (exact match), rewriting only the days that held it."""
-        data = self._read(spark, self.data_path, DATA_SCHEMA)
-        days = [r["day"] for r in data.filter(F.col("variable") == name).select("day").distinct().collect()]
-        if not days:
-            return
-        rest = data.filter(F.col("day").isin(days) & (F.col("variable") != name))
-        self._write_days(spark, rest, days)
+        """Removes every sample of ``name`` (exact match) and its history, rewriting only the days that held it."""
+        data, own = self._read(spark, self.data_path, DATA_SCHEMA), F.col("variable").eqNullSafe(name)
+        days = [r["day"] for r in data.filter(own).select("day").distinct().collect()]
+        if days:
+            self._write_days(spark, data.filter(F.col("day").isin(days) & ~own), days)
+        history = self.history(spark)
+        parts = [r.asDict() for r in history.filter(own).select("batch", "day").distinct().collect()]
+        if parts:
+            keys = spark.createDataFrame(parts, "batch string, day date")
+            self._write_history(spark, history.filter(~own).join(checked_broadcast(keys), ["batch", "day"], "left_semi"), parts)
 
     def purge(self, spark: SparkSession, cutoff_ns: int) -> None:
         """Drops soft-deleted versions deleted before ``cutoff_ns``; live rows and later deletions stay.
@@ -246,10 +254,14 @@ class Archive:
         day_chain = version_chain(self.history(spark).filter(F.col("day").isin(days)))
         touched = day_chain.join(checked_broadcast(keys), ["batch", "day"], "left_semi")
         keep = touched.filter(F.col("deleted_ns").isNull() | (F.col("deleted_ns") >= cutoff_ns)).drop("deleted_ns")
-        staged = self._stage(keep.select(*HISTORY_SCHEMA.fieldNames()), ["batch", "day"])
-        self._overwrite(staged, self.history_path, ["batch", "day"])
-        kept = {(r["batch"], r["day"]) for r in staged.select("batch", "day").distinct().collect()}
-        emptied = [{"batch": p["batch"], "day": p["day"]} for p in parts if (p["batch"], p["day"]) not in kept]
+        self._write_history(spark, keep, parts)
+
+    def _write_history(self, spark: SparkSession, rows: DataFrame, parts: Sequence[dict]) -> None:
+        """Replaces the partitions ``parts`` (batch and day) of the history with ``rows``."""
+        with self._staged(rows.select(*HISTORY_SCHEMA.fieldNames()), ["batch", "day"]) as staged:
+            self._overwrite(staged, self.history_path, ["batch", "day"])
+            kept = {(r["batch"], r["day"]) for r in staged.select("batch", "day").distinct().collect()}
+        emptied = [p for p in parts if (p["batch"], p["day"]) not in kept]
         self._empty_partitions(spark, self.history_path, HISTORY_SCHEMA, emptied)
 
     def compact(self, spark: SparkSession, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -271,14 +283,12 @@ class Archive:
         per_file = max(1, int(target_bytes / max(total_bytes / total_rows, 1.0) * 0.9))
         n_parts = max(1, math.ceil(total_bytes / target_bytes))
         ordered = data.repartitionByRange(n_parts, "day", "variable", "ts_ns").sortWithinPartitions("day", "variable", "ts_ns")
-        path = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        ordered.write.partitionBy("day").option("maxRecordsPerFile", per_file).parquet(path)
-        staged = spark.read.schema(DATA_SCHEMA).parquet(path)
-        after = {r["day"]: r["n"] for r in staged.groupBy("day").agg(F.count("*").alias("n")).collect()}
-        if after != before:
-            raise RuntimeError("compaction changed per-day row counts; the archive was left as it was")
-        self._overwrite(staged.sortWithinPartitions("day", "variable", "ts_ns"), self.data_path, ["day"], per_file,
-                        rebalance=False)
+        with self._staged(ordered, ["day"], per_file) as staged:
+            after = {r["day"]: r["n"] for r in staged.groupBy("day").agg(F.count("*").alias("n")).collect()}
+            if after != before:
+                raise RuntimeError("compaction changed per-day row counts; the archive was left as it was")
+            self._overwrite(staged.sortWithinPartitions("day", "variable", "ts_ns"), self.data_path, ["day"], per_file,
+                            rebalance=False)
 
     def audit(self, spark: SparkSession) -> DataFrame:
         """Per variable and day: recorded and actual row counts and digests, and a status.

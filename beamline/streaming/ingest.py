@@ -10,6 +10,8 @@ checkpoint lets a restarted query resume after the last committed batch.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +42,15 @@ def table_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ingest(stream: DataFrame, catalog: DataFrame, archive: Archive, checkpoint: str, available_now: bool = True):
-    """Starts the ingest query; returns the running ``StreamingQuery``."""
+    """Starts the ingest query; returns the running ``StreamingQuery``.
+
+    Batches are named by checkpoint and number, so a replay after a restart
+    replaces its own rows and streams with other checkpoints keep theirs.
+    """
+    stream_id = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        archive.ingest(batch.sparkSession, batch, catalog, batch_id=f"stream-{batch_id:012d}")
+        archive.ingest(batch.sparkSession, batch, catalog, batch_id=f"stream-{stream_id}-{batch_id:012d}")
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

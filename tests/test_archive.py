@@ -67,6 +67,8 @@ def test_delete_variable_only_exact_name(spark, feed):
     assert archive.read(spark).filter(F.col("variable") == name).count() > 0
     archive.delete_variable(spark, name)
     assert_same_rows(archive.read(spark).collect(), expected, label="delete")
+    assert {r["variable"] for r in archive.history(spark).select("variable").distinct().collect()} == {r["variable"] for r in expected}
+    assert not glob.glob(f"{archive.root}/_staging/*")
 
 
 def test_compaction_keeps_rows_and_sorts_files(spark, feed):
@@ -131,3 +133,13 @@ def test_arrival_monitor_equals_batch_counts(spark, feed, watermark):
         (F.max(F.col("received_ns") - F.col("ts_ns")).cast("double") / 1e9).alias("max_delay_s"),
     ).collect()
     assert_same_rows(got, want, label="arrivals")
+
+
+def test_streams_with_other_checkpoints_keep_their_history(spark, feed, tables_dir):
+    _, catalog = feed
+    archive = Archive(_fresh("two-streams"))
+    sizes = []
+    for _ in range(2):
+        streaming.stream_ingest(streaming.table_stream(spark, tables_dir), catalog, archive, _fresh("checkpoint")).awaitTermination()
+        sizes.append(archive.history(spark).count())
+    assert sizes[1] == 2 * sizes[0] > 0
