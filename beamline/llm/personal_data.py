@@ -8,7 +8,8 @@ as "token" or "call" shortly before the span give the rest.
 
 All of it is array and string functions.  Possessive quantifiers and the
 condition that a match starts where its run does keep the search linear on
-long runs; both leave the matches unchanged.
+long runs; both leave the matches unchanged.  Where a bank account ends among
+capitalised words and numbers only its checksum tells, so every end is tried.
 """
 
 from __future__ import annotations
@@ -25,6 +26,13 @@ LEAST_SCORE = 0.6
 CONTEXT_SCORE = 0.4
 CONTEXT_CHARS = 40
 _SPANS = "array<struct<start:int,kind:int,end:int,score:double>>"
+# How long the bank accounts of a country are.
+ACCOUNT_LENGTHS = (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+    "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 "
+    "LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 "
+    "PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20"
+)
 
 
 def _digits(match: Column) -> Column:
@@ -50,19 +58,36 @@ def _account(match: Column) -> Column:
     return F.length(plain).between(15, 34) & (rest == 1)
 
 
+def _account_part(candidate: Column) -> Column:
+    """The account that ``candidate`` starts with: of all ends that pass the check the one that fits its country, else the last."""
+
+    def ranked(whole: Column) -> Column:
+        size = F.length(F.regexp_replace(whole, " ", "")).cast("string")
+        fits = F.lit(ACCOUNT_LENGTHS).contains(F.concat(F.left(whole, F.lit(2)), size))
+        return F.struct(fits.alias("fits"), F.length(whole).alias("size"), whole.alias("whole"))
+
+    ends = let(F.split(candidate, " "), lambda words: F.transform(words, lambda _, i: F.array_join(F.slice(words, 1, i + 1), " ")))
+    return F.array_max(F.transform(F.filter(ends, _account), ranked))["whole"]
+
+
 def _always(match: Column) -> Column:
     return match.isNotNull()
 
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data; ``score`` is what pattern and check give, ``context`` are words that add to it."""
+    """A kind of personal data; ``score`` is what pattern and check give, ``context`` are words that add to it.
+
+    With ``part`` the pattern matches only how a span starts and looks ahead at
+    a candidate, its first group; ``part`` gives the span in it or null.
+    """
 
     name: str
     pattern: str
     confirmed: Callable[[Column], Column]
     score: float = 1.0
     context: str = ""
+    part: Callable[[Column], Column] | None = None
 
 
 BASE_KINDS = (
@@ -72,7 +97,14 @@ BASE_KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(10, 15)),
 )
 MORE_KINDS = (
-    Kind("account", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _account, 0.8, "iban|account|konto|compte|cuenta"),
+    Kind(
+        "account",
+        r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])))[A-Z]{2}[0-9]{2}",
+        _always,
+        0.8,
+        "iban|account|konto|compte|cuenta",
+        _account_part,
+    ),
     Kind("secret", r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,64}+|[0-9A-F]{32,64}+)(?![A-Za-z0-9])", _always, 0.4, "token|secret|key|passw|credential|auth"),
     Kind("local_phone", r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])", _always, 0.4, "call|phone|tel|fax|mobile"),
     Kind("identity", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _always, 0.4, "ssn|social|identity|tax"),
@@ -84,23 +116,25 @@ def spans_of(text: Column, number: int, kind: Kind) -> Column:
     """Start, end (in characters) and score of each leftmost, non-overlapping match that is confirmed.
 
     The texts between matches, from splitting at them, give their places.
+    Spans of a kind with ``part`` may overlap, so a chance one hides no other.
     """
 
     def placed(matches: Column) -> Column:
         between = F.split(text, kind.pattern)
-        steps = F.zip_with(F.slice(between, 1, F.size(matches)), matches, lambda b, m: F.struct(b.alias("b"), m.alias("m")))
+        found = F.transform(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1)), kind.part) if kind.part else matches
+        steps = F.arrays_zip(F.slice(between, 1, F.size(matches)).alias("b"), matches.alias("m"), found.alias("found"))
         score = F.lit(kind.score)
         none = F.array().cast(_SPANS)
 
         def step(done: Column, x: Column) -> Column:
             start = done["at"] + F.length(x["b"])
-            end = start + F.length(x["m"])
+            end = start + F.length(x["found"])
             own = score
             if kind.context:
                 own = score + F.when(F.lower(F.right(x["b"], F.lit(CONTEXT_CHARS))).rlike(kind.context), CONTEXT_SCORE).otherwise(0.0)
             found = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), own.alias("score"))
-            taken = F.when(kind.confirmed(x["m"]) & (own >= LEAST_SCORE), F.array(found)).otherwise(none)
-            return F.struct(end.alias("at"), F.concat(done["spans"], taken).alias("spans"))
+            taken = F.when(kind.confirmed(x["found"]) & (own >= LEAST_SCORE), F.array(found)).otherwise(none)
+            return F.struct((start + F.length(x["m"])).alias("at"), F.concat(done["spans"], taken).alias("spans"))
 
         return F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
 

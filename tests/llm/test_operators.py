@@ -238,6 +238,9 @@ def test_personal_data(docs, empty):
         ("a@b.com_x@y.com", "email:0:7,email:7:15"),
         ("GB82 WEST 1234 5698 7654 32", "account:0:27"),
         ("GB83 WEST 1234 5698 7654 32", ""),
+        ("GB82 WEST 1234 5698 7654 32 Please", "account:0:27"),
+        ("GB82 WEST 1234 5698 7654 32 BIC 2024", "account:0:27"),
+        ("XY12 GB82WEST12345698765432 DE89 3704 0044 0532 0130 00 Thanks", "account:5:27,account:28:55"),
         ("token = " + "0123456789abcdef" * 2, "secret:8:40"),
         ("0123456789abcdef" * 2, ""),
         ("😀 1.2.3.4", "ip:2:9"),
