@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, payment cards and international phone numbers
 are reported whenever their pattern and check hold.  Bank accounts, secret
 keys, local phone numbers and identity numbers look more like ordinary text:
 form and checksum give them part of the score that they need, and words such
-as "token" or "call" shortly before the span give the rest.
+as "token" or "call" shortly before or after the span give the rest.  In a list
+of numbers or keys, such a word counts for all of them.
 
 All of it is array and string functions.  Possessive quantifiers and the
 condition that a match starts where its run does keep the search linear on
@@ -112,6 +113,17 @@ MORE_KINDS = (
 KINDS = (*BASE_KINDS, *MORE_KINDS)
 
 
+def _told(gaps: Column, nearest: Callable[[Column, Column], Column], words: str) -> Column:
+    """Whether ``words`` tell of the match beyond each gap: by the gap's ``nearest`` characters, or past a short gap by telling of the match before."""
+
+    def step(done: Column, gap: Column) -> Column:
+        own = F.lower(nearest(gap, F.lit(CONTEXT_CHARS))).rlike(words)
+        listed = (F.length(gap) <= CONTEXT_CHARS) & F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(False))
+        return F.concat(done, F.array(own | listed))
+
+    return F.aggregate(gaps, F.array().cast("array<boolean>"), step)
+
+
 def spans_of(text: Column, number: int, kind: Kind) -> Column:
     """Start, end (in characters) and score of each leftmost, non-overlapping match that is confirmed.
 
@@ -119,19 +131,27 @@ def spans_of(text: Column, number: int, kind: Kind) -> Column:
     Spans of a kind with ``part`` may overlap, so a chance one hides no other.
     """
 
+    def in_context(between: Column) -> Column:
+        """For each match, whether a context word lies before or after it."""
+        n = F.size(between) - 1
+        before = _told(F.slice(between, 1, n), F.right, kind.context)
+        after = F.reverse(_told(F.reverse(F.slice(between, 2, n)), F.left, kind.context))
+        return F.zip_with(before, after, lambda a, b: a | b)
+
     def placed(matches: Column) -> Column:
-        between = F.split(text, kind.pattern)
+        return let(F.split(text, kind.pattern), lambda between: confirmed(matches, between))
+
+    def confirmed(matches: Column, between: Column) -> Column:
         found = F.transform(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1)), kind.part) if kind.part else matches
-        steps = F.arrays_zip(F.slice(between, 1, F.size(matches)).alias("b"), matches.alias("m"), found.alias("found"))
+        told = in_context(between) if kind.context else F.transform(matches, lambda _: F.lit(False))
+        steps = F.arrays_zip(F.slice(between, 1, F.size(matches)).alias("b"), matches.alias("m"), found.alias("found"), told.alias("told"))
         score = F.lit(kind.score)
         none = F.array().cast(_SPANS)
 
         def step(done: Column, x: Column) -> Column:
             start = done["at"] + F.length(x["b"])
             end = start + F.length(x["found"])
-            own = score
-            if kind.context:
-                own = score + F.when(F.lower(F.right(x["b"], F.lit(CONTEXT_CHARS))).rlike(kind.context), CONTEXT_SCORE).otherwise(0.0)
+            own = score + F.when(x["told"], CONTEXT_SCORE).otherwise(0.0)
             found = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), own.alias("score"))
             taken = F.when(kind.confirmed(x["found"]) & (own >= LEAST_SCORE), F.array(found)).otherwise(none)
             return F.struct((start + F.length(x["m"])).alias("at"), F.concat(done["spans"], taken).alias("spans"))

@@ -243,6 +243,10 @@ def test_personal_data(docs, empty):
         ("XY12 GB82WEST12345698765432 DE89 3704 0044 0532 0130 00 Thanks", "account:5:27,account:28:55"),
         ("token = " + "0123456789abcdef" * 2, "secret:8:40"),
         ("0123456789abcdef" * 2, ""),
+        ("keys: " + ", ".join(["0123456789abcdef" * 2] * 4), "secret:6:38,secret:40:72,secret:74:106,secret:108:140"),
+        ("call 555-123-4567 or 555-123-4568", "local_phone:5:17,local_phone:21:33"),
+        ("555-123-4567, 555-123-4568 (fax)", "local_phone:0:12,local_phone:14:26"),
+        ("call 555-123-4567" + " and" * 11 + " 555-123-4568", "local_phone:5:17"),
         ("😀 1.2.3.4", "ip:2:9"),
     ],
 )
