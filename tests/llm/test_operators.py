@@ -273,3 +273,19 @@ def test_toxicity_of_odd_texts(docs, empty):
     examples = docs.select("text", F.lit(None).cast("int").alias("toxic"))
     assert {r.score for r in toxicity.score_texts(docs, examples).collect()} == {0.5}
     assert toxicity.score_texts(empty, examples).count() == 0
+
+
+def test_every_word_has_its_own_counts(spark):
+    texts = spark.range(300).selectExpr("cast(id % 2 as int) toxic", "array_join(transform(sequence(1, 1000), i -> concat('w', id * 1000 + i)), ' ') text")
+    counts = toxicity.context_counts(texts)
+    assert counts.where("ordinary + toxic = 1").count() == 300_000
+
+
+def test_toxicity_by_join_equals_that_in_workers(spark, docs, monkeypatch):
+    examples = spark.range(400).selectExpr("cast(id % 2 as int) toxic", "concat_ws(' ', 'a', id, if(id % 2 = 0, 'plain', 'blorp'), id + 1, 'word') text")
+    rows = docs.union(docs.selectExpr("cast(null as long)", "'some blorp and blorp'", "n_tokens").limit(2))
+    scores = lambda: sorted((r.doc_id is None, r.doc_id or 0, r.evidence, r.telling, r.score) for r in toxicity.score_texts(rows, examples).collect())
+    held = scores()
+    monkeypatch.setattr(toxicity, "HELD_WORDS", 0)
+    np.testing.assert_allclose(np.array(scores(), dtype=float), np.array(held, dtype=float), atol=1e-9)
+    assert len(held) == len(TEXTS) + 2
