@@ -1,4 +1,8 @@
-"""Preparing a corpus for training: each stage works on the documents that the one before it kept."""
+"""Preparing a corpus for training: each stage works on the documents that the one before it kept.
+
+The first stage numbers the rows, and the others tell them apart by ``row_id``,
+so documents with a null or repeated ``doc_id`` are treated like all others.
+"""
 
 from __future__ import annotations
 
@@ -10,22 +14,33 @@ from beamline.llm.components import stored
 from beamline.llm.jobs import tokenizer_path
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_id`` in the order of ``doc_id``, written once so that it stays the same.
+
+    Sorting by place too spreads rows that share a ``doc_id`` or have none.
+    """
+    placed = docs.withColumn("row_id", F.monotonically_increasing_id())
+    ordered = placed.orderBy(F.col("doc_id").asc_nulls_last(), "row_id")
+    return stored(ordered.withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below 0.7."""
+    """Documents whose toxicity score is below 0.7, with their ``row_id``."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
-    scored = toxicity.score_texts(docs, toxicity.labelled_texts(docs, labels))
-    return docs.join(scored.where("score >= 0.7").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    scored = toxicity.score_texts(rows, toxicity.labelled_texts(rows, labels), key="row_id")
+    return rows.join(scored.where("score >= 0.7").select("row_id"), "row_id", "left_anti").select(rows.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with only the first copy of passages of 50 words or more."""
-    return repeated_lines.remove_repeated_runs(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return repeated_lines.remove_repeated_runs(docs, key="row_id").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose fingerprints lie within three bits."""
-    groups = simhash.near_duplicates(docs, words=3, radius=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    groups = simhash.near_duplicates(docs, words=3, radius=3, key="row_id")
+    return docs.join(groups.where("row_id = component_id").select("row_id"), "row_id", "left_semi").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

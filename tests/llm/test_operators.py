@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from beamline.llm import bpe, chunks, embeddings, huffman, packing, personal_data, quality, repeated_lines, simhash, token_counts, token_files, toxicity
 
 # Made up for these tests: personal data, toxic words and texts are invented.
@@ -289,3 +290,13 @@ def test_toxicity_by_join_equals_that_in_workers(spark, docs, monkeypatch):
     monkeypatch.setattr(toxicity, "HELD_WORDS", 0)
     np.testing.assert_allclose(np.array(scores(), dtype=float), np.array(held, dtype=float), atol=1e-9)
     assert len(held) == len(TEXTS) + 2
+
+
+def test_pipeline_keeps_one_of_equal_rows_whatever_their_ids(spark, tmp_path):
+    spark.createDataFrame([(1, None)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    texts = [(None, "no id but a text of its own"), (None, PASSAGE), (1, PASSAGE), (1, PASSAGE), (1, "short"), (2, "said twice"), (2, "said twice")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in texts], "doc_id long, text string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = corpus_pipeline.stored(stage(spark, docs, str(tmp_path)), "stage")
+    kept = sorted((r.text, r.doc_id) for r in docs.collect() if r.text)
+    assert kept == sorted([("no id but a text of its own", None), (PASSAGE, 1), ("short", 1), ("said twice", 2)])
