@@ -110,6 +110,9 @@ class ChunkMemo(dict):
     def whole(self, text: str) -> bytes:
         raise NotImplementedError
 
+    def starts(self, data: np.ndarray) -> np.ndarray:
+        return chunk_starts(data, self.added) if self.by_chunk and data.size else np.zeros(data.size, dtype=bool)
+
     def __missing__(self, chunk: str) -> bytes:
         letters = chunk[1:] if chunk[0] == " " else chunk
         latin = letters.isalpha() and (letters.isascii() or max(letters) < _LATIN_END)
@@ -127,7 +130,7 @@ class ChunkMemo(dict):
         """
         data, bounds = values_of(texts.fill_null("") if texts.null_count else texts, "u1")
         filled = bounds[1:] > bounds[:-1]
-        cut = chunk_starts(data, self.added) if self.by_chunk and data.size else np.zeros(data.size, dtype=bool)
+        cut = self.starts(data)
         cut[bounds[1:][filled] - 1] = False
         cut[bounds[:-1][filled]] = True
         starts = np.flatnonzero(cut)

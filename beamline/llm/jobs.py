@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beamline.llm import bpe, embeddings, packing, personal_data, quality, repeated_lines, simhash, toxicity
+from beamline.llm import alignment, bpe, embeddings, licenses, packing, personal_data, quality, repeated_lines, simhash, toxicity, whitening
 from beamline.llm import token_counts as counting
 from beamline.llm import token_files as files
 from beamline.session import new_work_dir
@@ -103,3 +103,48 @@ def first_copies_of_lines(spark: SparkSession, folder: str) -> DataFrame:
     size = F.length(F.coalesce("text", F.lit("")))
     kept = repeated_lines.remove_repeated_runs(docs.select("doc_id", "text", size.alias("chars_before")))
     return kept.select("doc_id", "text", (F.col("chars_before") - size).cast("long").alias("removed_chars"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of license phrases in every document, and the labels of all license statements found."""
+    found = licenses.find_licenses(documents(spark, folder))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    own, others = F.col("phrases.label"), F.col("notices.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.aggregate("phrases.n", F.lit(0).cast("long"), lambda total, n: total + n).alias("n_base"),
+        F.array_min("phrases.first").alias("first_word"),
+        F.array_max("phrases.last").alias("last_word"),
+        listed(own).alias("base_labels"),
+        listed(F.concat(own, others)).alias("labels"),
+        F.when(F.size(own) > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the eight leading principal components of all vectors, scaled to unit variance, one row each."""
+    whole = whitening.whiten(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"), 8)
+    parts = whole.select("*", F.posexplode("whitened").alias("place", "value"))
+    return parts.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        F.expr("try_cast(deviation as long)").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.get("explained", F.col("place")).alias("explained"),
+        "identity_error",
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, with a digest of the groups that cover the same bytes."""
+    aligned = alignment.align_tokens(documents(spark, folder), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    scored = alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
+    )
