@@ -1,18 +1,23 @@
 """Removing later copies of passages that repeat across documents, line by line.
 
-A document is a sequence of line ids, and each of its suffixes starts at one
-line.  As for a suffix array, prefix doubling names the runs of 1, 2, 4, ...
-lines from every place, so that equal runs have equal names wherever they lie.
-The suffixes that share their first lines, as many as make a passage of enough
-words, form an interval of common prefixes.  Grouping by the names of those
-prefixes finds each interval with its first member; no sorted order of all
-suffixes is needed for that, so none is built.  The same from the other end
-covers the last lines of a passage.
+Every line starts a suffix of its document's sequence of lines.  As for a
+suffix array, the suffixes are ranked by prefix doubling: the order of all
+lines ranks their first line, and two ranks side by side, joined and ordered
+again, rank twice as many.  Lines that occur once end every repeated run, so
+they are left out at once; a prefix that has become unique is left out of the
+further rounds.
+
+Suffixes that share enough first lines for a passage of so many words form an
+interval of common prefixes.  Two overlapping ranks name such a prefix,
+whatever its length.  The first place in each interval is kept, later ones
+are deleted.  The same is done for the last lines up to each place, so that
+these passages together cover every maximal repeated run to its end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,76 +25,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamline.llm.components import stored
+from beamline.operators.joins import join_small
 
 LEAST_WORDS = 50
 
 
-def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """One 64-bit name for each pair of names."""
-    x = a * np.uint64(0x9E3779B97F4A7C15) + (b ^ np.uint64(0xD6E8FEB86659FD93))
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        x = (x ^ x >> np.uint64(shift)) * np.uint64(factor)
-    return x ^ x >> np.uint64(31)
-
-
-def run_names(ids: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Names of the runs of ``length`` lines from ``start``, put together from those of doubled lengths."""
-    names, size = length.astype(np.uint64), 1
-    at = start.copy()
-    while True:
-        own = (length & size) > 0
-        names[own] = _mixed(names[own], ids[at[own]])
-        at[own] += size
-        size *= 2
-        if size > length.max(initial=0):
-            return names
-        ids = _mixed(ids[: -(size // 2)], ids[size // 2 :])  # from each place, a run of twice the length
+def real_lines(text: str | None) -> list[str]:
+    return [x for x in (text or "").split("\n") if x and not x.isspace()]
 
 
-def passages(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and length of the shortest runs of ``least`` words from each line, and of those up to each line."""
+def shortest_runs(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many lines from each line on, and up to each line, hold ``least`` words; 0 if there are not enough."""
     before = np.concatenate([[0], np.cumsum(words)])
     places = np.arange(words.size)
     ends = np.searchsorted(before, before[:-1] + least)
     starts = np.searchsorted(before, before[1:] - least, side="right") - 1
-    start = np.concatenate([places[ends <= words.size], starts[starts >= 0]])
-    end = np.concatenate([ends[ends <= words.size], places[starts >= 0] + 1])
-    start, end = np.unique(np.stack([start, end]), axis=1)
-    return start, end - start
+    return np.where(ends <= words.size, ends - places, 0), np.where(starts >= 0, places + 1 - starts, 0)
 
 
-def real_lines(text: str | None) -> list[str]:
-    return [x for x in (text or "").split("\n") if x and not x.isspace()]
+def line_table(rows: DataFrame, least_words: int) -> DataFrame:
+    """One row per line with a word: ``row``, its place ``at`` among those, a digest ``line``, and its shortest runs."""
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh3_128_digest
 
-def named_passages(docs: DataFrame, least_words: int) -> DataFrame:
-    """``doc``, ``at``, ``length`` and ``name`` of every shortest passage; lines are counted among those with a word."""
+        for batch in batches:
+            for row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if lines := real_lines(text):
+                    ahead, back = shortest_runs(np.array([len(x.split()) for x in lines], dtype=np.int64), least_words)
+                    if ahead[0]:  # else the whole text is too short for a passage
+                        columns = [np.full(len(lines), row), np.arange(len(lines)), list(map(xxh3_128_digest, lines)), ahead, back]
+                        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["row", "at", "line", "ahead", "back"])
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh3_64_intdigest
+    return rows.mapInArrow(cut, "row long, at long, line binary, ahead long, back long")
 
-        for batch in batches:
-            docs, found = [], []
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                lines = real_lines(text)
-                start, length = passages(np.array([len(x.split()) for x in lines], dtype=np.int64), least_words)
-                if start.size:
-                    ids = np.array([xxh3_64_intdigest(x) for x in lines], dtype=np.uint64)
-                    docs.append(np.full(start.size, i))
-                    found.append((start, length, run_names(ids, start, length).view(np.int64)))
-            if found:
-                columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.concatenate(docs))), *columns], ["doc", "at", "length", "name"])
 
-    return docs.mapInArrow(name, f"doc {docs.schema[0].dataType.simpleString()}, at long, length long, name long")
+def ranked(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with a ``rank`` in place of ``keys``, in their order, without those whose keys occur once."""
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1")
+    ranks = stored(repeated.orderBy(*keys).select(*keys, F.monotonically_increasing_id().alias("rank")), "line-ranks")
+    return join_small(rows, ranks, keys).drop(*keys)
 
 
-def later_copies(docs: DataFrame, least_words: int) -> DataFrame:
-    """``doc``, ``at`` and ``length`` of the passages that also start at an earlier place."""
-    found = stored(named_passages(docs, least_words).where("doc is not null"), "passages")
-    place = F.struct("doc", "at")
-    firsts = found.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return found.join(firsts, "name").where(place > F.col("first")).select("doc", "at", "length")
+def later_copies(rows: DataFrame, least_words: int) -> DataFrame:
+    """``row``, ``at`` and ``length`` of passages that occur at an earlier place too, which they do not overlap."""
+    lines = stored(ranked(stored(line_table(rows.select("row", "text"), least_words), "lines"), ["line"]), "repeated-lines")
+    ahead, back = F.struct("at", F.col("ahead").alias("length")), F.struct((F.col("at") + 1 - F.col("back")).alias("at"), F.col("back").alias("length"))
+    runs = lines.select("row", F.explode(F.array(ahead, back)).alias("run")).select("row", "run.*")
+    ranks, size, named = lines.select("row", "at", "rank"), 1, []
+    while True:
+        own = runs.where(F.col("length").between(size, 2 * size - 1))
+        last = ranks.select("row", (F.col("at") + size).alias("end"), F.col("rank").alias("last"))
+        named.append(own.join(ranks, ["row", "at"]).withColumn("end", F.col("at") + F.col("length")).join(last, ["row", "end"]))
+        if 2 * size > least_words:  # every line has a word, so no shortest run is longer
+            break
+        follows = ranks.select("row", (F.col("at") - size).alias("at"), F.col("rank").alias("follows"))
+        pairs = stored(ranks.withColumnRenamed("rank", "first").join(follows, ["row", "at"]), "line-pairs")
+        ranks, size = stored(ranked(pairs, ["first", "follows"]), "line-runs"), 2 * size
+
+    prefix = ["length", "rank", "last"]
+    found = stored(reduce(DataFrame.unionByName, named).select("row", "at", *prefix), "passages").join(rows.select("row", "key"), "row")
+    place = F.struct(F.col("key").isNull().alias("none"), "key", "row", "at")
+    firsts = found.groupBy(*prefix).agg(F.min(place).alias("kept"), F.max(place).alias("other")).where("kept < other").drop("other")
+    apart = (F.col("row") != F.col("kept.row")) | (F.col("at") >= F.col("kept.at") + F.col("length"))
+    return join_small(found, stored(firsts, "first-passages"), prefix).where(apart).select("row", "at", "length")
 
 
 def without_runs(text: str, runs: list[tuple[int, int]]) -> str:
@@ -105,16 +104,18 @@ def without_runs(text: str, runs: list[tuple[int, int]]) -> str:
 def remove_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with only the first copy of every repeated run of lines of ``least_words`` words or more.
 
-    Copies are ordered by ``key``, then place.  All rows and other columns
-    stay; a document that repeats earlier ones throughout keeps an empty text.
-    Null, empty and wordless texts are unchanged, and so are rows with a null
-    key.  Keys are unique.
+    Copies are ordered by ``key``, null keys last, then by row and place.  A
+    line goes if it lies in such a run that an earlier place holds too; where
+    a passage repeats right after itself, the copies that overlap its first
+    one do not count.  All rows and other columns stay; a document that
+    repeats earlier ones throughout keeps an empty text.  Rows that share a
+    key are told apart.  Null, empty and wordless texts are unchanged.
     """
-    runs = later_copies(docs.select(F.col(key), F.col(text)), least_words)
-    cuts = runs.groupBy("doc").agg(F.collect_list(F.struct("at", "length")).alias("runs"))
     names = {c: f"column_{i}" for i, c in enumerate(docs.columns)}
-    held = docs.select(*(F.col(c).alias(n) for c, n in names.items()))
-    joined = held.join(cuts, held[names[key]] == cuts["doc"], "left").drop("doc")
+    held = stored(docs.select(F.monotonically_increasing_id().alias("row"), *(F.col(c).alias(n) for c, n in names.items())), "numbered-texts")
+    runs = later_copies(held.select("row", F.col(names[key]).alias("key"), F.col(names[text]).alias("text")), least_words)
+    cuts = runs.groupBy("row").agg(F.collect_set(F.struct("at", "length")).alias("runs"))
+    joined = held.join(cuts, "row", "left").drop("row")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = list(names).index(text)
@@ -125,5 +126,5 @@ def remove_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS, key: s
             columns[place] = pa.array(kept, pa.string())
             yield pa.RecordBatch.from_arrays(columns, list(names.values()))
 
-    done = joined.mapInArrow(cut, held.schema)
+    done = joined.mapInArrow(cut, held.drop("row").schema)
     return done.select(*(F.col(n).alias(c) for c, n in names.items()))
