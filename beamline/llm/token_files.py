@@ -122,7 +122,10 @@ def write_tokens(
 
     key_type = docs.schema[key].dataType.simpleString()
     layout = f"start long, keys array<{key_type}>, sizes array<long>, checkpoints array<long>, bits binary"
-    staged.mapInArrow(code, layout).write.option("compression", "uncompressed").parquet(f"{folder}/blocks")
+    # A scan deals files out by size, so the parts are brought back into order before their blocks are written.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = staged.repartitionByRange(parts, "part").sortWithinPartitions("part", "before")
+    ordered.mapInArrow(code, layout).write.option("compression", "uncompressed").parquet(f"{folder}/blocks")
 
 
 def read_tokens(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
