@@ -19,8 +19,10 @@ from beamline.llm.components import stored
 _SPACE = r"[\x20\x09-\x0D]+"
 _SYMBOLS = "#*$%&|<>"
 
-# A group's upper limit on a share is never below these, so groups of clean texts keep their outliers.
-LEAST_LIMITS = {"symbol_share": 0.05, "dup_line_share": 0.50, "repeat_share": 0.40}
+# For each share, the quantile of its group that is still ordinary, and what the share is a part of.  Up to a quarter of a
+# group may be full of symbols, while repeats are common in a few good texts of every group.
+ORDINARY = {"symbol_share": (0.75, "word_chars"), "dup_line_share": (0.99, "n_lines"), "repeat_share": (0.99, "n_words")}
+CHANCE = 3.0  # standard deviations by which a count may exceed the ordinary share by chance
 SPREADS = 6.0
 
 
@@ -75,10 +77,11 @@ def judge(
     """Each row's ``key``, group, measures, ``base_failed`` and ``kept``.
 
     ``base_failed``: under 50 words, or over half of them in repeated
-    three-word windows.  Of the others, a row is kept unless a share of
-    symbols, repeated lines or repeated words, or the mean length of its
-    words, lies beyond its group's limit: the median and ``SPREADS`` times the
-    distance from it to the outer quartile.  Null groups are groups of their
+    three-word windows.  Of the others, a row is kept unless it has more
+    symbols, repeated lines or repeated words than its group's upper quantile
+    of that share explains for a text of its length, chance included.  The
+    mean length of its words must lie within ``SPREADS`` times the distance
+    from the group's median to its outer quartile, and one.  Null groups are groups of their
     own; a null or empty text fails; repeated rows stay; an empty table gives
     no rows; other columns are ignored.
     """
@@ -92,6 +95,7 @@ def judge(
         m["n_symbols"].alias("n_symbols"),
         m["lines"]["dup"].cast("long").alias("n_dup_lines"),
         m["n_repeat_words"].alias("n_repeat_words"),
+        m["lines"]["all"].cast("long").alias("n_lines"),
         F.try_divide(m["n_symbols"], m["word_chars"]).alias("symbol_share"),
         F.try_divide(m["lines"]["dup"], m["lines"]["all"]).alias("dup_line_share"),
         F.try_divide(m["n_repeat_words"], m["n_words"]).alias("repeat_share"),
@@ -100,22 +104,23 @@ def judge(
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = stored(flat.withColumn("base_failed", failed), "quality-measures")
 
-    names = [*LEAST_LIMITS, "word_length"]
     own = [f"group_{i}" for i in range(len(groups))]
-    sketches = [F.percentile_approx(n, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"q_{n}") for n in names]
+    levels = {name: [level] for name, (level, _) in ORDINARY.items()} | {"word_length": [0.25, 0.5, 0.75]}
+    sketches = [F.percentile_approx(n, F.array(*map(F.lit, at)), 1000).alias(f"q_{n}") for n, at in levels.items()]
     limits = measured.where("not base_failed").groupBy(*own).agg(*sketches)
-    limits = limits.select(*(F.col(g).alias(f"limit_{g}") for g in own), *(f"q_{n}" for n in names))
+    limits = limits.select(*(F.col(g).alias(f"limit_{g}") for g in own), *(f"q_{n}" for n in levels))
     matched = measured.join(limits, [F.col(g).eqNullSafe(F.col(f"limit_{g}")) for g in own], "left")
 
-    def upper(name: str, least: float) -> Column:
-        q = F.col(f"q_{name}")
-        return F.greatest(F.lit(least), q[1] + SPREADS * (q[2] - q[1]))
+    def most(share: str, whole: str) -> Column:
+        """The largest count that a text of this length may have, if counts scatter like rare events."""
+        expected = F.col(f"q_{share}")[0] * F.col(whole)
+        return expected + CHANCE**2 / 2 + CHANCE * F.sqrt(expected + CHANCE**2 / 4)
 
     q = F.col("q_word_length")
-    within = (F.col("word_length") <= upper("word_length", 0.0) + 1) & (F.col("word_length") >= q[1] - SPREADS * (q[1] - q[0]) - 1)
-    for name, least in LEAST_LIMITS.items():
-        within &= F.col(name) <= upper(name, least)
+    within = F.col("word_length").between(q[1] - SPREADS * (q[1] - q[0]) - 1, q[1] + SPREADS * (q[2] - q[1]) + 1)
+    for share, (_, whole) in ORDINARY.items():
+        within &= F.col(share) * F.col(whole) <= most(share, whole)
     kept = ~F.col("base_failed") & F.coalesce(within, F.lit(True))
     renamed = [F.col("row_key").alias(key), *(F.col(g).alias(n) for g, n in zip(own, groups))]
-    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *names, "base_failed"]
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *levels, "base_failed"]
     return matched.select(*renamed, *columns, kept.alias("kept"))
