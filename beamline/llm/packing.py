@@ -4,7 +4,7 @@ Every task packs the documents of its own partition online.  It keeps one
 array with the number of open sequences at each fill level and puts a piece
 where the sum of the squared counts grows least, which keeps the levels
 balanced and so leaves few gaps.  Documents longer than a sequence first fill
-whole ones.  The last documents of a partition are cut to fill what is open.
+whole ones.  Once a partition's last documents fit into what is open, they are cut to fill it.
 """
 
 from __future__ import annotations
@@ -65,6 +65,10 @@ class SequencePacker:
             self.open[level + length].append(sequence)
         return sequence, level
 
+    def room(self) -> int:
+        """Tokens that the open sequences still take."""
+        return int(self.levels @ (self.size - np.arange(self.size + 1)))
+
     def add(self, length: int) -> Iterator[tuple[int, int, int, int]]:
         """Pieces of a document of ``length`` tokens, which is cut only into whole sequences and a rest."""
         yield from self.whole(length)
@@ -114,23 +118,23 @@ def pack_documents(
         held = None
         for batch in text_slices(batches):
             if held is not None:
-                yield from pieces(held, encoder, packer.add)
+                yield from pieces(held, encoder, packer, False)
             held = batch
         if held is not None:
-            # Cutting the last documents closes what the others left open.
-            half = held.num_rows // 2
-            yield from pieces(held.slice(0, half), encoder, packer.add)
-            yield from pieces(held.slice(half), encoder, packer.fill)
+            yield from pieces(held, encoder, packer, True)
 
-    def pieces(batch: pa.RecordBatch, encoder: ChunkEncoder, place) -> Iterator[pa.RecordBatch]:
+    def pieces(batch: pa.RecordBatch, encoder: ChunkEncoder, packer: SequencePacker, last_batch: bool) -> Iterator[pa.RecordBatch]:
         at: list[int] = []
         rows: list[tuple] = []
         found, bounds = encoder.encode(batch.column(1), end_id)
-        ids = found.tobytes()
+        data = found.tobytes()
+        place = packer.add
         for i, (first, last) in enumerate(pairwise(bounds.tolist())):
+            if last_batch and found.size - first <= packer.room():
+                place = packer.fill  # all that is left closes what the others left open
             for start, length, sequence, offset in place(last - first):
                 at.append(i)
-                rows.append((start, length, ids[4 * (first + start) : 4 * (first + start + length)], last - first, sequence, offset))
+                rows.append((start, length, data[4 * (first + start) : 4 * (first + start + length)], last - first, sequence, offset))
         if rows:
             kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
