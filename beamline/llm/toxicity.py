@@ -32,7 +32,6 @@ from beamline.llm.workers import worker_state
 from beamline.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast, join_small
 
 HELD_WORDS = BROADCAST_MAX_ROWS  # workers hold the evidence of so many words at most, 16 bytes each
-FIT_ROWS = 50_000  # labelled texts that the logistic curve is fitted on at most
 DISCOUNT = 4.0  # of a class's count of contexts, both classes scaled to the size of the smaller
 TELLING = 1.5  # words with at least this difference in log-probability count as telling
 
@@ -185,12 +184,13 @@ def fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
-def score_texts(docs: DataFrame, examples: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, examples: DataFrame, key: str = "doc_id", text: str = "text", fit_rows: int = 50_000) -> DataFrame:
     """``key``, ``evidence``, ``telling`` and ``score`` (0 to 1) of every row of ``docs``.
 
     ``examples`` has ``toxic`` (0 or 1; null is ignored) and ``text``.  A
     fifth of them, chosen by text so that copies stay together, fits the
-    curve; all others are counted.  A null or empty text has no evidence and
+    curve, or a sample of ``fit_rows`` of that fifth if it has more; all
+    others are counted.  A null or empty text has no evidence and
     gets the score of that; without examples every score is 0.5; repeated
     rows stay; an empty table gives no rows; other columns are ignored.
     """
@@ -199,7 +199,8 @@ def score_texts(docs: DataFrame, examples: DataFrame, key: str = "doc_id", text:
     weigh = weigher(*word_evidence(context_counts(labelled.where(part != 0))))
     names = ["evidence", "telling", "telling_sum"]
 
-    fit = weigh(labelled.where(part == 0)).limit(FIT_ROWS).toPandas()
+    # The hash deals the sample over the whole table.
+    fit = weigh(labelled.where(part == 0)).orderBy(F.xxhash64(*names)).limit(fit_rows).toPandas()
     x = np.column_stack([np.ones(len(fit)), fit[names], np.sqrt(fit["telling"]), np.log1p(fit["telling_sum"])])
     weights = fit_curve(np.delete(x, 3, axis=1), fit["row_key"].to_numpy(dtype=np.float64)).tolist()
 
