@@ -197,9 +197,10 @@ def score_links(aligned: DataFrame) -> DataFrame:
     counts = stored(links.groupBy("link").agg(F.count("*").alias("n")), "link-counts").withColumn("b", F.expr("link & 4294967295"))
     most = counts.groupBy("b").agg(F.max("n").alias("most"))
     ranked = join_small(counts, most, "b").select("link", "n", (F.col("n") == F.col("most")).alias("best"))
+    sized = rows.withColumn("n_links", F.size("links").cast("long")).drop("links")
     sums = join_small(links, ranked, "link").groupBy("link_row").agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum"))
     zero = F.lit(0).cast("long")
     own = [c for c in aligned.columns if c != "links"]
-    return rows.join(sums, "link_row", "left").select(
-        *own, F.size("links").cast("long").alias("n_links"), F.coalesce("n_best", zero).alias("n_best"), F.coalesce("count_sum", zero).alias("count_sum")
+    return sized.join(sums, "link_row", "left").select(
+        *own, "n_links", F.coalesce("n_best", zero).alias("n_best"), F.coalesce("count_sum", zero).alias("count_sum")
     )
