@@ -15,9 +15,9 @@ partitions by series *and* time bucket:
    already partitioned the rows by, so the rows are not shuffled again; a
    horizon bound nulls matches that are too old.
 
-Work per task is bounded by one bucket of one series; the summary grows with
-the time span, not with the sample count.  The result does not depend on
-the bucket width.  Forward (next-sample) joins negate time and reuse this.
+Work per task is bounded by one bucket of one series; buckets follow the
+density of a series (:mod:`beamline.operators.buckets`), and the result does
+not depend on them.  Forward (next-sample) joins negate time and reuse this.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beamline.functions.times import NS_PER_DAY, floor_div
+from beamline.operators.buckets import with_buckets
 
 
 def asof_backward(
@@ -40,7 +40,7 @@ def asof_backward(
     horizon_ns: int | None = None,
     prefix: str = "",
     match_ts: str = "match_ns",
-    bucket_ns: int = NS_PER_DAY,
+    bucket_ns: int | None = None,
     inclusive: bool = True,
 ) -> DataFrame:
     """Each probe row gets the values of the latest sample of its series at or before it.
@@ -65,7 +65,7 @@ def asof_backward(
         F.struct(*[F.col(c) for c in probe_cols if c not in by]).alias("_p"),
         F.lit(probe_kind).alias("_k"),
     )
-    both = s.unionByName(p, allowMissingColumns=True).withColumn("_b", floor_div(F.col("_t"), bucket_ns))
+    both = with_buckets(s.unionByName(p, allowMissingColumns=True), by, "_t", bucket_ns)
 
     running = Window.partitionBy(*by, "_b").orderBy("_t", "_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_bucket = both.withColumn("_hit", F.last("_v", ignorenulls=True).over(running)).filter(
@@ -103,7 +103,7 @@ def asof_forward(
     horizon_ns: int | None = None,
     prefix: str = "",
     match_ts: str = "match_ns",
-    bucket_ns: int = NS_PER_DAY,
+    bucket_ns: int | None = None,
     inclusive: bool = True,
 ) -> DataFrame:
     """Each probe row gets the earliest sample of its series at or after it (see :func:`asof_backward`)."""
@@ -122,7 +122,7 @@ def interpolate_linear(
     probe_ts: str = "ts_ns",
     horizon_ns: int | None = None,
     hold_ends: bool = True,
-    bucket_ns: int = NS_PER_DAY,
+    bucket_ns: int | None = None,
 ) -> DataFrame:
     """Linear interpolation of ``value`` at each probe.
 

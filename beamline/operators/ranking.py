@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beamline.functions.times import NS_PER_DAY, floor_div
+from beamline.operators.buckets import with_buckets
 
 _LOCAL_BITS = 33
 
@@ -60,29 +60,37 @@ def global_row_number(df: DataFrame, order: Sequence[str], name: str = "rank", p
     )
 
 
+def _carried(df: DataFrame, series: Sequence[str], ts: str, bucket_ns: int | None, total: Column, running: Column, name: str) -> DataFrame:
+    """Adds ``name``: ``running`` within a series' bucket plus ``total`` of all its earlier buckets.
+
+    The series' columns are compared as one struct, so that nulls in them match.
+    """
+    keyed = with_buckets(df, series, ts, bucket_ns).withColumn("_s", F.struct(*series))
+    summary = keyed.groupBy("_s", "_b").agg(total.alias("_n"))
+    before = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = summary.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return (
+        keyed.withColumn("_loc", running)
+        .join(offsets, ["_s", "_b"])
+        .withColumn(name, (F.col("_off") + F.col("_loc")).cast("long"))
+        .drop("_s", "_b", "_loc", "_off")
+    )
+
+
 def series_row_number(
     df: DataFrame,
     series: Sequence[str],
     ts: str = "ts_ns",
     name: str = "i",
     start: int = 1,
-    bucket_ns: int = NS_PER_DAY,
+    bucket_ns: int | None = None,
 ) -> DataFrame:
     """Adds ``name`` numbering each series' rows by ascending ``ts`` from ``start``.
 
     ``ts`` must be unique within a series (samples are de-duplicated).
     """
-    keyed = df.withColumn("_b", floor_div(F.col(ts), bucket_ns))
-    summary = keyed.groupBy(*series, "_b").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(*series).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = summary.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    local = Window.partitionBy(*series, "_b").orderBy(ts)
-    return (
-        keyed.withColumn("_loc", F.row_number().over(local))
-        .join(offsets, [*series, "_b"])
-        .withColumn(name, (F.col("_off") + F.col("_loc") + F.lit(start - 1)).cast("long"))
-        .drop("_b", "_loc", "_off")
-    )
+    local = Window.partitionBy("_s", "_b").orderBy(ts)
+    return _carried(df, series, ts, bucket_ns, F.count("*"), F.row_number().over(local) + F.lit(start - 1), name)
 
 
 def series_prefix_sum(
@@ -91,21 +99,8 @@ def series_prefix_sum(
     weight: str,
     ts: str = "ts_ns",
     name: str = "start",
-    bucket_ns: int = NS_PER_DAY,
+    bucket_ns: int | None = None,
 ) -> DataFrame:
-    """Adds ``name`` = sum of ``weight`` over the series' earlier rows (by ``ts``, unique per series).
-
-    Computed as in :func:`series_row_number`: per-bucket totals, carried over
-    the buckets (a small summary), plus a running sum within the bucket.
-    """
-    keyed = df.withColumn("_b", floor_div(F.col(ts), bucket_ns))
-    summary = keyed.groupBy(*series, "_b").agg(F.sum(weight).alias("_n"))
-    before = Window.partitionBy(*series).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = summary.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    local = Window.partitionBy(*series, "_b").orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        keyed.withColumn("_loc", F.coalesce(F.sum(weight).over(local), F.lit(0)))
-        .join(offsets, [*series, "_b"])
-        .withColumn(name, (F.col("_off") + F.col("_loc")).cast("long"))
-        .drop("_b", "_loc", "_off")
-    )
+    """Adds ``name`` = sum of ``weight`` over the series' earlier rows (by ``ts``, unique per series)."""
+    local = Window.partitionBy("_s", "_b").orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
+    return _carried(df, series, ts, bucket_ns, F.sum(weight), F.coalesce(F.sum(weight).over(local), F.lit(0)), name)
