@@ -66,6 +66,18 @@ def align(
     return out.select("ts_ns", master_column, *[F.col(f"`{n}`").alias(alias) for n, alias in followers.items()])
 
 
+def align_rows(masters: DataFrame, samples: DataFrame, names: Sequence[str], horizon_ns: int) -> DataFrame:
+    """One row per row of ``masters`` (``ts_ns``, ``master``) and follower name.
+
+    ``latest`` is the follower's value at its greatest time at or before
+    ``ts_ns``, within ``horizon_ns``; ``exact`` its value at that very time.
+    """
+    probes = masters.select("ts_ns", "master", F.explode(F.lit(list(names)).cast("array<string>")).alias("variable"))
+    matched = asof_backward(probes, samples, ["variable"], ["value"], horizon_ns=horizon_ns)
+    exact = F.when(F.col("match_ns") == F.col("ts_ns"), F.col("value"))
+    return matched.select("ts_ns", "variable", "master", F.col("value").alias("latest"), exact.alias("exact"))
+
+
 def zip_on_time(waveforms: DataFrame, groups: Mapping[str, Mapping[str, str]], group_column: str = "group") -> DataFrame:
     """Element counts of array series that must share timestamps, per group and time.
 

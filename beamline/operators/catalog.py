@@ -7,6 +7,7 @@ otherwise, nothing is trimmed, and explicit lists match whole names.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -137,6 +138,48 @@ def hierarchy_children(nodes: DataFrame) -> DataFrame:
     )
 
 
+def branches(nodes: DataFrame) -> DataFrame:
+    """``(path, top)`` for every node and each node that it lies at or below.
+
+    Each round joins the pairs with themselves, which doubles the levels that
+    they span, so a tree of 70 levels needs seven rounds.  Parents in a circle
+    lie below each other.
+    """
+    from beamline.session import checkpoint_root
+
+    checkpoint_root(nodes.sparkSession)
+    own, parent = F.col("path").alias("top"), F.col("parent_path").alias("top")
+    pairs = nodes.select("path", own).union(nodes.where("parent_path is not null").select("path", parent)).distinct().checkpoint(eager=True)
+    known = pairs.count()
+    while True:
+        upper = pairs.select(F.col("path").alias("middle"), "top")
+        longer = pairs.withColumnRenamed("top", "middle").join(upper, "middle").select("path", "top")
+        pairs = pairs.union(longer).distinct().checkpoint(eager=True)
+        before, known = known, pairs.count()
+        if known == before:
+            return pairs
+
+
+def subtree_usage(nodes: DataFrame, feeds: Sequence[DataFrame]) -> DataFrame:
+    """Per node: nodes in its branch, distinct variables attached there, and what ``feeds`` hold of them.
+
+    A sample is a distinct ``(variable, ts_ns)`` over all feeds; variables
+    are reduced to a count and a last time each before they meet the tree.
+    """
+    below = branches(nodes)
+    attached = nodes.select("path", F.explode("variables").alias("variable")).where("variable is not null").distinct()
+    times = reduce(DataFrame.union, [f.select("variable", "ts_ns") for f in feeds])
+    kept = times.join(checked_broadcast(attached.select("variable").distinct()), "variable", "left_semi").distinct()
+    sizes = kept.groupBy("variable").agg(F.count("*").alias("n"), F.max("ts_ns").alias("last_ns"))
+    held = below.join(attached, "path").select("top", "variable").distinct().join(sizes, "variable", "left")
+    usage = held.groupBy("top").agg(
+        F.count("*").alias("n_variables"), F.count("n").alias("n_stored"), F.sum("n").alias("n_samples"), F.max("last_ns").alias("last_ns")
+    )
+    counts = below.groupBy("top").agg(F.count("*").alias("n_nodes")).join(usage, "top", "left")
+    figures = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_nodes", "n_variables", "n_stored", "n_samples")]
+    return nodes.select("path", F.col("path").alias("top")).join(counts, "top").select("path", *figures, "last_ns")
+
+
 def hierarchy_variables(nodes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct variables attached to each node, flagged when absent from the catalog."""
     attached = nodes.select("path", F.explode("variables").alias("variable")).filter(

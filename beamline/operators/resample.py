@@ -9,11 +9,12 @@ Spark's partial aggregation combines map-side before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beamline.functions.times import bucket_start, floor_div
+from beamline.functions.times import NS_PER_US, bucket_start, floor_div, ns_to_timestamp
 from beamline.operators.samples import in_window
 
 AGGREGATES = {
@@ -166,6 +167,65 @@ def resample_calendar(samples: DataFrame, t1_local: str, t2_local: str, zone: st
     )
 
 
+CALENDAR_STEPS = {"DAY": 1, "WEEK": 7, "MONTH": 1, "YEAR": 12}  # in days, or in months from MONTH on
+
+
+def calendar_start(origin: Column, unit: str, k: Column) -> Column:
+    """The date ``k`` units after ``origin``; a day that its month lacks becomes the last one."""
+    step = F.add_months if unit in ("MONTH", "YEAR") else F.date_add
+    return step(origin, (k * CALENDAR_STEPS[unit]).cast("int"))
+
+
+def calendar_index(origin: Column, unit: str, day: Column) -> Column:
+    """How many whole units ``day`` lies after ``origin``."""
+    if unit in ("DAY", "WEEK"):
+        return F.floor(F.datediff(day, origin) / CALENDAR_STEPS[unit])
+    months = 12 * (F.year(day) - F.year(origin)) + F.month(day) - F.month(origin)
+    guess = F.floor(months / CALENDAR_STEPS[unit])
+    return guess - (calendar_start(origin, unit, guess) > day).cast("int")
+
+
+def calendar_rollup(samples: DataFrame, origin: str, zone: str = "UTC", units: Sequence[str] = tuple(CALENDAR_STEPS)) -> DataFrame:
+    """All figures of each variable per local calendar bucket of every unit, from its first sample to its last.
+
+    Buckets start at midnight in ``zone``, whole units after the date
+    ``origin``; earlier samples are dropped.  ``n``, ``sum``, ``mean``,
+    ``min`` and ``max`` cover the bucket; ``last_known`` is the latest value
+    at or before its start, ``interpolated`` the value on the line between
+    the samples around it.  Samples are first reduced to local days, of which
+    every bucket is made, so only these few rows are sorted.
+    """
+    start, point = F.to_date(F.lit(origin)), F.struct(F.col("ts_ns").alias("t"), F.col("value").alias("v"))
+    day = F.to_date(F.from_utc_timestamp(ns_to_timestamp(F.col("ts_ns")), zone))
+    days = samples.groupBy("variable", day.alias("day")).agg(
+        F.count("value").alias("n"), F.sum("value").alias("sum"), F.min("value").alias("min"), F.max("value").alias("max"),
+        F.min_by(point, "ts_ns").alias("first"), F.max_by(point, "ts_ns").alias("last"),
+    ).where(F.col("day") >= start)
+    places = F.array(*(F.struct(F.lit(u).alias("unit"), calendar_index(start, u, F.col("day")).cast("long").alias("k")) for u in units))
+    cells = days.withColumn("place", F.explode(places)).groupBy("variable", "place.unit", "place.k").agg(
+        F.sum("n").alias("n"), F.sum("sum").alias("sum"), F.min("min").alias("min"), F.max("max").alias("max"),
+        F.min_by("first", "first.t").alias("first"), F.max_by("last", "last.t").alias("last"),
+    )
+    spans = cells.groupBy("variable", "unit").agg(F.sequence(F.min("k"), F.max("k")).alias("ks"))
+    grid = spans.select("variable", "unit", F.explode("ks").alias("k")).join(cells, ["variable", "unit", "k"], "left")
+
+    edge = reduce(lambda rest, u: F.when(F.col("unit") == u, calendar_start(start, u, F.col("k"))).otherwise(rest), units, F.lit(None).cast("date"))
+    ns = F.unix_micros(F.to_utc_timestamp(edge.cast("timestamp"), zone)) * NS_PER_US
+    series = Window.partitionBy("variable", "unit").orderBy("k")
+    carried = grid.select(
+        "*", ns.alias("bucket_ns"),
+        F.last("last", ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.first("first", ignorenulls=True).over(series.rowsBetween(0, Window.unboundedFollowing)).alias("after"),
+    )
+    a, b, t = F.col("before"), F.col("after"), F.col("bucket_ns")
+    at_start = F.when(b["t"] == t, b["v"])
+    line = a["v"] + (b["v"] - a["v"]) * ((t - a["t"]) / (b["t"] - a["t"]))
+    return carried.select(
+        "variable", "unit", "bucket_ns", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "sum", (F.col("sum") / F.col("n")).alias("mean"),
+        "min", "max", F.coalesce(at_start, a["v"]).alias("last_known"), F.coalesce(at_start, line).alias("interpolated"),
+    )
+
+
 def count_samples(readings: DataFrame, names: DataFrame, t1: int, t2: int) -> DataFrame:
     """Distinct sample times per requested name in [t1, t2]; 0 when there are none."""
     counts = (

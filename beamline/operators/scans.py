@@ -8,6 +8,7 @@ shuffle.  De-duplication runs only on what survives them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,6 +60,31 @@ def typed_scan(waveforms: DataFrame, catalog: DataFrame, datatype: str, t1: int,
     )
 
 
+SERIES_TYPES = {
+    "v_double": "NUMERIC", "v_long": "NUMERIC", "v_text": "TEXTUAL", "v_doubles": "VECTORNUMERIC",
+    "v_longs": "VECTORNUMERIC", "v_texts": "VECTORSTRING", "v_matrix": "MATRIXNUMERIC",
+}
+MARKER_TYPE = "FUNDAMENTAL"
+
+
+def typed_series(feeds: Sequence[DataFrame], catalog: DataFrame, marks: DataFrame) -> DataFrame:
+    """Rows of all catalogued series, each value in the column of its type, and cycle marks as markers.
+
+    A value in a column of another type than the catalog's is left out and
+    makes ``type_ok`` false.  Rows stay as stored, repeats included.
+    """
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds)
+    typed = rows.join(checked_broadcast(catalog.select("variable", "datatype")), "variable")
+    own = {c: F.col("datatype") == t for c, t in SERIES_TYPES.items()}
+    strange = reduce(lambda a, b: a | b, [F.col(c).isNotNull() & ~is_own for c, is_own in own.items()])
+    values = [F.when(is_own, F.col(c)).alias(c) for c, is_own in own.items()]
+    series = typed.select("variable", "ts_ns", "datatype", *values, F.lit(None).cast("boolean").alias("v_mark"), (~strange).alias("type_ok"))
+    markers = marks.select(
+        F.col("name").alias("variable"), "ts_ns", F.lit(MARKER_TYPE).alias("datatype"), F.lit(True).alias("v_mark"), F.lit(True).alias("type_ok")
+    )
+    return series.unionByName(markers, allowMissingColumns=True)
+
+
 def latest_arrays(waveforms: DataFrame, keys: Sequence[str] = ("variable", "ts_ns"), array_col: str = "v_doubles") -> DataFrame:
     """One waveform row per key: greatest received_ns, then greatest array (nulls lowest)."""
     order = [F.col("received_ns").desc(), F.col(array_col).desc_nulls_last()]

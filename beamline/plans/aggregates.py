@@ -170,6 +170,33 @@ GROUP BY 1, 2
 """
 
 
+def calendar_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Every numeric signal by day, week, month and year of the Zurich calendar, counted from 2016-12-31."""
+    return ops.calendar_rollup(numeric_samples(Tables(spark, root).readings), "2016-12-31", "Europe/Zurich")
+
+
+CALENDAR_ROLLUP_SQL = f"""
+WITH {SAMPLES_SQL}, {NUMERIC_SQL},
+units AS (FROM (VALUES ('DAY', INTERVAL 1 DAY, 800), ('WEEK', INTERVAL 7 DAY, 120), ('MONTH', INTERVAL 1 MONTH, 30),
+  ('YEAR', INTERVAL 1 YEAR, 4)) u(unit, step, most)),
+edges AS (
+  SELECT unit, k, epoch_ns(timezone('Europe/Zurich', TIMESTAMP '2016-12-31 00:00:00' + step * k)) AS lo,
+    epoch_ns(timezone('Europe/Zurich', TIMESTAMP '2016-12-31 00:00:00' + step * (k + 1))) AS hi
+  FROM units, range(0, 800) r(k) WHERE k < most),
+cells AS (
+  SELECT variable, unit, k, count(*) AS n, sum(value) AS sum, avg(value) AS mean, min(value) AS min, max(value) AS max
+  FROM numeric JOIN edges ON ts_ns >= lo AND ts_ns < hi GROUP BY ALL),
+spans AS (SELECT variable, unit, min(k) AS k1, max(k) AS k2 FROM cells GROUP BY ALL),
+grid AS (SELECT s.variable, s.unit, e.k, e.lo FROM spans s JOIN edges e ON e.unit = s.unit AND e.k BETWEEN s.k1 AND s.k2)
+SELECT g.variable, g.unit, g.lo AS bucket_ns, coalesce(c.n, 0) AS n, c.sum, c.mean, c.min, c.max, p.value AS last_known,
+  CASE WHEN p.ts_ns = g.lo THEN p.value
+    ELSE p.value + (q.value - p.value) * ((g.lo - p.ts_ns) / (q.ts_ns - p.ts_ns)) END AS interpolated
+FROM grid g LEFT JOIN cells c ON c.variable = g.variable AND c.unit = g.unit AND c.k = g.k
+ASOF LEFT JOIN numeric p ON p.variable = g.variable AND p.ts_ns <= g.lo
+ASOF LEFT JOIN numeric q ON q.variable = g.variable AND q.ts_ns >= g.lo
+"""
+
+
 def count_samples(spark: SparkSession, root: str) -> DataFrame:
     """Distinct sample times on 2017-12-20 of every catalog variable and one unknown name."""
     t = Tables(spark, root)

@@ -107,3 +107,17 @@ SELECT variable, (received_ns // {NS_PER_HOUR}) * {NS_PER_HOUR} AS window_ns, co
   count(*) FILTER (WHERE received_ns - ts_ns > {NS_PER_HOUR}) AS n_late, max(received_ns - ts_ns) / 1e9 AS max_delay_s
 FROM readings GROUP BY 1, 2
 """
+
+
+def stream_latest_values(spark: SparkSession, root: str) -> DataFrame:
+    """The current row of every variable, kept by a streaming query over the scalar feed."""
+    work = new_work_dir(spark, "latest-values")
+    streaming.keep_latest_values(streaming.table_stream(spark, root), f"{work}/output", f"{work}/checkpoint").awaitTermination()
+    return streaming.read_latest_values(spark, f"{work}/output")
+
+
+STREAM_LATEST_VALUES_SQL = """
+SELECT variable, ts_ns, received_ns, v_double, v_long, v_text FROM (
+  SELECT *, row_number() OVER (PARTITION BY variable ORDER BY ts_ns DESC, received_ns DESC, v_double DESC NULLS LAST,
+    v_long DESC NULLS LAST, v_text DESC NULLS LAST) AS rn FROM readings) WHERE rn = 1
+"""

@@ -117,6 +117,28 @@ FROM (SELECT path, unnest(variables) AS variable FROM tree_nodes) n WHERE n.vari
 """
 
 
+def subtree_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Variables and stored samples at or below every node of the tree."""
+    t = Tables(spark, root)
+    return ops.subtree_usage(t.tree_nodes, [t.readings, t.waveforms])
+
+
+SUBTREE_USAGE_SQL = """
+WITH RECURSIVE branch(path, top) AS (
+  SELECT path, path FROM tree_nodes UNION
+  SELECT c.path, b.top FROM branch b JOIN tree_nodes c ON c.parent_path = b.path),
+attached AS (SELECT DISTINCT path, variable FROM (SELECT path, unnest(variables) AS variable FROM tree_nodes) WHERE variable IS NOT NULL),
+sizes AS (SELECT variable, count(*) AS n, max(ts_ns) AS last_ns
+  FROM (SELECT variable, ts_ns FROM readings UNION SELECT variable, ts_ns FROM waveforms) GROUP BY variable),
+held AS (SELECT DISTINCT b.top, a.variable FROM branch b JOIN attached a USING (path)),
+usage AS (SELECT top, count(*) AS n_variables, count(n) AS n_stored, sum(n) AS n_samples, max(last_ns) AS last_ns
+  FROM held LEFT JOIN sizes USING (variable) GROUP BY top)
+SELECT top AS path, count(*) AS n_nodes, coalesce(any_value(n_variables), 0) AS n_variables, coalesce(any_value(n_stored), 0) AS n_stored,
+  CAST(coalesce(any_value(n_samples), 0) AS BIGINT) AS n_samples, any_value(last_ns) AS last_ns
+FROM branch LEFT JOIN usage USING (top) GROUP BY top
+"""
+
+
 def search_entities(spark: SparkSession, root: str) -> DataFrame:
     """Entities with a key value containing 'BPM'."""
     return ops.search_entities(Tables(spark, root).device_entities, "%BPM%")

@@ -59,6 +59,27 @@ FROM m ASOF LEFT JOIN a ON a.ta <= m.ts_ns ASOF LEFT JOIN b ON b.tb <= m.ts_ns
 """
 
 
+def align_on_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """Beam intensity at PSR:CYC_%:U1 cycles with every numeric POWER signal, as of each and at exactly that time."""
+    t = Tables(spark, root)
+    at_cycle = alignment.cycle_times(t.cycle_marks, "PSR:CYC_%:U1", None, None).select("ts_ns")
+    masters = numeric_samples(t.readings.join(at_cycle, "ts_ns", "left_semi"), [INTENSITY]).select("ts_ns", F.col("value").alias("master"))
+    power = t.signal_catalog.where("datatype = 'NUMERIC' AND system = 'POWER'").select("variable")
+    names = [r.variable for r in power.collect()]
+    return alignment.align_rows(masters, numeric_samples(t.readings, names), names, NS_365_DAYS)
+
+
+ALIGN_ON_CYCLE_SQL = f"""
+WITH {SAMPLES_SQL}, {NUMERIC_SQL},
+m AS (SELECT ts_ns, value AS master FROM numeric WHERE variable = '{INTENSITY}'
+  AND ts_ns IN (SELECT ts_ns FROM cycle_marks WHERE name LIKE 'PSR:CYC_%:U1')),
+grid AS (SELECT m.ts_ns, m.master, c.variable FROM m, signal_catalog c WHERE c.datatype = 'NUMERIC' AND c.system = 'POWER')
+SELECT g.ts_ns, g.variable, g.master, CASE WHEN n.ts_ns >= g.ts_ns - {NS_365_DAYS} THEN n.value END AS latest,
+  CASE WHEN n.ts_ns = g.ts_ns THEN n.value END AS exact
+FROM grid g ASOF LEFT JOIN numeric n ON n.variable = g.variable AND n.ts_ns <= g.ts_ns
+"""
+
+
 def _bsrt_groups() -> dict[str, dict[str, str]]:
     return {
         beam: {"n_h": f"BSRT.{beam}:SIGMA_H", "n_v": f"BSRT.{beam}:SIGMA_V", "n_slots": f"BSRT.{beam}:GATE_SLOTS"}

@@ -58,6 +58,31 @@ WHERE variable IN (SELECT variable FROM signal_catalog WHERE datatype = 'VECTORN
 """
 
 
+def typed_series(spark: SparkSession, root: str) -> DataFrame:
+    """All catalogued series and the machine cycles, each value in its own type."""
+    t = Tables(spark, root)
+    return ops.typed_series([t.readings, t.waveforms], t.signal_catalog, t.cycle_marks)
+
+
+TYPED_SERIES_SQL = """
+WITH rows AS (
+  SELECT variable, ts_ns, v_double, v_long, v_text, v_doubles, v_longs, v_texts, v_matrix
+  FROM (SELECT * FROM readings UNION ALL BY NAME SELECT * FROM waveforms))
+SELECT variable, ts_ns, datatype,
+  CASE WHEN datatype = 'NUMERIC' THEN v_double END AS v_double, CASE WHEN datatype = 'NUMERIC' THEN v_long END AS v_long,
+  CASE WHEN datatype = 'TEXTUAL' THEN v_text END AS v_text,
+  CASE WHEN datatype = 'VECTORNUMERIC' THEN v_doubles END AS v_doubles, CASE WHEN datatype = 'VECTORNUMERIC' THEN v_longs END AS v_longs,
+  CASE WHEN datatype = 'VECTORSTRING' THEN v_texts END AS v_texts, CASE WHEN datatype = 'MATRIXNUMERIC' THEN v_matrix END AS v_matrix,
+  CAST(NULL AS BOOLEAN) AS v_mark,
+  NOT ((datatype <> 'NUMERIC' AND (v_double IS NOT NULL OR v_long IS NOT NULL)) OR (datatype <> 'TEXTUAL' AND v_text IS NOT NULL)
+    OR (datatype <> 'VECTORNUMERIC' AND (v_doubles IS NOT NULL OR v_longs IS NOT NULL))
+    OR (datatype <> 'VECTORSTRING' AND v_texts IS NOT NULL) OR (datatype <> 'MATRIXNUMERIC' AND v_matrix IS NOT NULL)) AS type_ok
+FROM rows JOIN signal_catalog USING (variable)
+UNION ALL
+SELECT name, ts_ns, 'FUNDAMENTAL', NULL, NULL, NULL, NULL, NULL, NULL, NULL, true, true FROM cycle_marks
+"""
+
+
 def archive_scan(spark: SparkSession, root: str) -> DataFrame:
     """One scope trace (and an unknown name) from 2017-12-20 on."""
     return ops.archive_scan(Tables(spark, root).waveforms, ["SCOPE.A0:TRACE", "NO.SUCH:NAME"], DAY_T1, None)

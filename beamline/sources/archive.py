@@ -19,7 +19,6 @@ single-writer; it is not atomic across days.
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -29,13 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beamline.functions.times import ns_to_day
-from beamline.operators.joins import checked_broadcast
+from beamline.operators.joins import checked_broadcast, join_small
+from beamline.operators.ranking import global_row_number, series_prefix_sum
 from beamline.operators.samples import dedup_samples
 from beamline.sources.tables import SCHEMAS
 
 SCALAR_TYPES = ("NUMERIC", "TEXTUAL")
 ARCHIVE_COLUMNS = ("variable", "ts_ns", "day", "v_double", "v_long", "v_text", "received_ns", "tier")
 TARGET_FILE_BYTES = 16 * 1024 * 1024
+STORED_ROW_BYTES = 32  # at most, of a row in a sorted file, its text apart
 VERSION_ORDER = ("received_ns", "v_double", "v_long", "v_text", "tier")
 
 
@@ -267,28 +268,33 @@ class Archive:
     def compact(self, spark: SparkSession, target_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrites ``data`` into files sorted by variable and time, none above ``target_bytes``.
 
-        Rows per file come from the current bytes per row; days are range-
-        partitioned on ``(day, variable, ts_ns)`` so a large day is written
-        by several tasks.  Per-day row counts of the staged copy must equal
-        the archive's before any partition is replaced.
+        A day's rows are cut into files where their running size in sorted
+        order passes half the target, so a file holds at most that and one
+        more row; a row of over half the target gets a file of its own.  Files
+        of a day never overlap.  Per-day row counts of the staged copy must
+        equal the archive's before any partition is replaced.
         """
         data = self._read(spark, self.data_path, DATA_SCHEMA)
-        files = spark.read.schema(DATA_SCHEMA).parquet(self.data_path).select(
-            "_metadata.file_path", "_metadata.file_size").distinct()
-        total_bytes = files.agg(F.sum("file_size")).first()[0] or 0
         before = {r["day"]: r["n"] for r in data.groupBy("day").agg(F.count("*").alias("n")).collect()}
-        total_rows = sum(before.values())
-        if total_rows == 0:
+        if not before:
             return
-        per_file = max(1, int(target_bytes / max(total_bytes / total_rows, 1.0) * 0.9))
-        n_parts = max(1, math.ceil(total_bytes / target_bytes))
-        ordered = data.repartitionByRange(n_parts, "day", "variable", "ts_ns").sortWithinPartitions("day", "variable", "ts_ns")
-        with self._staged(ordered, ["day"], per_file) as staged:
+        half = max(1, target_bytes // 2)
+        placed = series_prefix_sum(data.withColumn("_size", STORED_ROW_BYTES + F.coalesce(F.octet_length("v_text"), F.lit(0))), ["day", "variable"], "_size", name="_own")
+        sizes = placed.groupBy("day", "variable").agg(F.sum("_size").alias("_sum"))
+        earlier = Window.partitionBy("day").orderBy("variable").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.select("day", "variable", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+        cut = F.floor((F.col("_before") + F.col("_own")) / half).alias("_cut")
+        # A large row ends beyond its cut, so it is the last there and can stand alone.
+        rows = join_small(placed, offsets, ["day", "variable"]).select(*DATA_SCHEMA.fieldNames(), cut, (F.col("_size") > half).alias("_alone"))
+        with self._staged(rows, ["day"]) as staged:
             after = {r["day"]: r["n"] for r in staged.groupBy("day").agg(F.count("*").alias("n")).collect()}
             if after != before:
                 raise RuntimeError("compaction changed per-day row counts; the archive was left as it was")
-            self._overwrite(staged.sortWithinPartitions("day", "variable", "ts_ns"), self.data_path, ["day"], per_file,
-                            rebalance=False)
+            key = ["day", "_cut", "_alone"]
+            files = global_row_number(staged.select(*key).distinct(), key, "_file")
+            numbered = join_small(staged, files, key)
+            one_each = numbered.repartitionById(files.count(), F.col("_file") - 1).sortWithinPartitions("day", "variable", "ts_ns")
+            self._overwrite(one_each.select(*DATA_SCHEMA.fieldNames()), self.data_path, ["day"], rebalance=False)
 
     def audit(self, spark: SparkSession) -> DataFrame:
         """Per variable and day: recorded and actual row counts and digests, and a status.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beamline.functions.times import NS_PER_HOUR, NS_PER_S, floor_div
+from beamline.operators.samples import VALUE_COLUMNS
 from beamline.sources.archive import Archive
 from beamline.sources.tables import SCHEMAS, table_path
 
@@ -91,17 +92,39 @@ def monitor_arrivals(stream: DataFrame, output: str, checkpoint: str, available_
     takes the newest row of each window.  ``watermark`` bounds the state
     (see :func:`arrival_counts`).
     """
-    counts = arrival_counts(stream, watermark=watermark)
+    return _keep_page(arrival_counts(stream, watermark=watermark), output, checkpoint, available_now)
+
+
+def _keep_page(rows: DataFrame, output: str, checkpoint: str, available_now: bool):
+    """Starts a query that writes the aggregate rows each batch has changed to ``output/batch=N``, replaced on replay."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(output))
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def keep_latest_values(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+    """Starts a query that keeps the current row of every variable; :func:`read_latest_values` shows it at any time.
+
+    The state holds one row per variable, the greatest in ``(ts_ns,
+    received_ns, v_double, v_long, v_text)``, nulls lowest.  As a maximum, it
+    is the same for any order or split of the input, and late or repeated
+    rows never replace a newer one.
+    """
+    row = F.struct("ts_ns", "received_ns", *VALUE_COLUMNS)
+    return _keep_page(stream.groupBy("variable").agg(F.max(row).alias("latest")), output, checkpoint, available_now)
+
+
+def read_latest_values(spark: SparkSession, output: str) -> DataFrame:
+    """The newest row of every variable that :func:`keep_latest_values` has written."""
+    # A variable's latest row only ever grows, so its greatest one is also its last.
+    return spark.read.parquet(output).groupBy("variable").agg(F.max("latest").alias("latest")).select("variable", "latest.*")
+
+
 def read_monitor(spark: SparkSession, output: str) -> DataFrame:
     """The latest counts of every (variable, window)."""
     rows = spark.read.parquet(output)
