@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beamline.functions.times import NS_PER_HOUR, NS_PER_S, ns_to_day
+from beamline.operators.asof import asof_backward
 from beamline.operators.joins import checked_broadcast
-from beamline.session import checkpoint_root
 from beamline.operators.samples import VALUE_COLUMNS, dedup_samples
+from beamline.session import checkpoint_root
 
 LATE_NS = NS_PER_HOUR
 
@@ -191,3 +192,37 @@ def series_profile(waveforms: DataFrame, t1: int, t2: int) -> DataFrame:
         ((F.col("_first") - F.lit(t1)).cast("double") / F.lit(s)).alias("lead_gap_s"),
         ((F.lit(t2) - F.col("_last")).cast("double") / F.lit(s)).alias("tail_gap_s"),
     )
+
+
+def exact_medians(values: DataFrame, series: str, value: str) -> DataFrame:
+    """``(series, median)`` of a column of non-negative whole numbers, exact, without sorting any series.
+
+    The middle one or two values are found digit by digit, 16 bits at a time
+    from the top: each round counts the next digits of the values that begin
+    like the wanted one, which tasks combine before the shuffle.
+    """
+    checkpoint_root(values.sparkSession)
+    n = F.col("n")
+    sizes = values.groupBy(series).agg(F.count("*").alias("n"))
+    middle = F.array_distinct(F.array(F.floor((n - 1) / 2), F.floor(n / 2)))
+    wanted = sizes.select(series, F.posexplode(middle).alias("which", "rank"), F.lit(0).cast("long").alias("prefix")).checkpoint(eager=True)
+    for shift in (48, 32, 16, 0):
+        digit = F.shiftright(F.col(value), shift)
+        like = F.shiftright(digit, 16) == F.col("prefix")
+        counts = values.join(checked_broadcast(wanted), series).where(like).groupBy(series, "which", "rank", digit.alias("prefix")).agg(F.count("*").alias("rows"))
+        upto = F.sum("rows").over(Window.partitionBy(series, "which").orderBy("prefix"))
+        # Of the digits in order, the first that reaches the rank.
+        passed = counts.withColumn("upto", upto).where((F.col("upto") > F.col("rank")) & (F.col("upto") - F.col("rows") <= F.col("rank")))
+        wanted = passed.select(series, "which", (F.col("rank") - F.col("upto") + F.col("rows")).alias("rank"), "prefix").checkpoint(eager=True)
+    return wanted.groupBy(series).agg(F.avg("prefix").alias("median"))
+
+
+def sampling_gaps(readings: DataFrame, factor: int = 10) -> DataFrame:
+    """Stretches between neighbouring sample times of a variable over ``factor`` times as long as its median one."""
+    checkpoint_root(readings.sparkSession)
+    times = readings.select("variable", "ts_ns").distinct()
+    pairs = asof_backward(times, times.withColumn("at", F.col("ts_ns")), ["variable"], ["at"], match_ts="start_ns", inclusive=False)
+    known = pairs.where("start_ns is not null").select("variable", "start_ns", F.col("ts_ns").alias("end_ns"), (F.col("ts_ns") - F.col("start_ns")).alias("gap_ns"))
+    gaps = known.checkpoint(eager=True)
+    medians = exact_medians(gaps.select("variable", "gap_ns"), "variable", "gap_ns").withColumnRenamed("median", "median_ns")
+    return gaps.join(checked_broadcast(medians), "variable").where(F.col("gap_ns") > factor * F.col("median_ns"))

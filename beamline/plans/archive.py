@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beamline.functions.times import NS_PER_HOUR, to_ns
 from beamline.plans.common import INTENSITY
+from beamline.plans.exports import EXPORT_LINES_SQL
 from beamline.session import new_work_dir
+from beamline.sources import exports
 from beamline.sources.archive import Archive
 from beamline.sources.tables import Tables
 from beamline.streaming import ingest as streaming
@@ -121,3 +123,23 @@ SELECT variable, ts_ns, received_ns, v_double, v_long, v_text FROM (
   SELECT *, row_number() OVER (PARTITION BY variable ORDER BY ts_ns DESC, received_ns DESC, v_double DESC NULLS LAST,
     v_long DESC NULLS LAST, v_text DESC NULLS LAST) AS rn FROM readings) WHERE rn = 1
 """
+
+
+def backfill_archive(spark: SparkSession, root: str) -> DataFrame:
+    """A fresh archive with the samples of all text exports merged over it, and where each sample came from."""
+    archive, t = _ingested(spark, root), Tables(spark, root)
+    records, _ = exports.write_exports(t.export_texts, f"{new_work_dir(spark, 'exports')}/lines", "Europe/Zurich")
+    archive.backfill(spark, records, t.signal_catalog)
+    return archive.read_backfilled(spark)
+
+
+BACKFILL_ARCHIVE_SQL = f"""
+WITH {_GOOD_SQL}, {EXPORT_LINES_SQL},
+x AS (SELECT variable, ts_ns, vals[1] AS value FROM (
+  SELECT *, row_number() OVER (PARTITION BY variable, ts_ns ORDER BY file_name DESC, line_no DESC) AS rn
+  FROM parsed JOIN signal_catalog USING (variable) WHERE datatype = 'NUMERIC' AND len(vals) = 1 AND ts_ns IS NOT NULL) WHERE rn = 1)
+SELECT variable, ts_ns, CASE WHEN x.value IS NULL THEN a.v_double ELSE x.value END AS v_double,
+  CASE WHEN x.value IS NULL THEN a.v_long END AS v_long, CASE WHEN x.value IS NULL THEN a.v_text END AS v_text,
+  CASE WHEN x.value IS NULL THEN 'feed' ELSE 'export' END AS origin, x.value IS NOT NULL AND a.day IS NOT NULL AS replaced
+FROM arch a FULL JOIN x USING (variable, ts_ns)
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from beamline.functions.times import to_ns
 from beamline.operators import bsrt, intervals, windows
 from beamline.operators.fitcache import FitCache
+from beamline.operators.wirescan import cross_check
 from beamline.plans.common import DAY_T1, DAY_T2, ENERGY, NS_30_DAYS, SAMPLES_SQL, SPAN_T1, SPAN_T2, sql_ns
 from beamline.session import new_work_dir
 from beamline.sources.tables import Tables
@@ -122,6 +123,24 @@ SELECT beam, ts_ns, slot, emit_h, emit_v, energy FROM emit
 """
 
 
+def emittance_cross_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every wire scan against the synchrotron-light emittance of its beam and plane within an hour."""
+    return cross_check(Tables(spark, root).wire_scans, bsrt_emittance(spark, root))
+
+
+EMITTANCE_CROSS_CHECK_SQL = f"""
+WITH light AS ({BSRT_EMITTANCE_SQL}),
+w AS (SELECT scan_id, beam, plane, ts_ns, list_avg(list_filter(emit_logged, lambda x: x IS NOT NULL AND NOT isnan(x))) AS wire_emit
+  FROM wire_scans),
+near AS (SELECT w.scan_id, CASE plane WHEN 'H' THEN emit_h WHEN 'V' THEN emit_v END AS e
+  FROM w JOIN light l ON l.beam = w.beam AND l.ts_ns BETWEEN w.ts_ns - 3600000000000 AND w.ts_ns + 3600000000000),
+n AS (SELECT scan_id, count(*) AS n_light, avg(e) AS light_emit FROM near WHERE e IS NOT NULL AND NOT isnan(e) GROUP BY scan_id)
+SELECT scan_id, beam, plane, ts_ns, wire_emit, coalesce(n_light, 0) AS n_light, light_emit,
+  CASE WHEN light_emit <> 0 THEN wire_emit / light_emit END AS ratio
+FROM w LEFT JOIN n USING (scan_id)
+"""
+
+
 def select_slots(spark: SparkSession, root: str) -> DataFrame:
     """Emittance of the three smallest B1 slots between 2017-12-20 and 2017-12-27."""
     loaded = emittance_rows(spark, root).filter(F.col("ts_ns").between(SPAN_T1, SPAN_T2))

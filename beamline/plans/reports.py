@@ -147,3 +147,18 @@ SELECT r.entity_id, CAST(make_timestamp(r.ts_ns // 1000) AS DATE) AS day, any_va
 FROM device_records r LEFT JOIN device_entities e USING (entity_id)
 GROUP BY r.entity_id, day
 """
+
+
+def sampling_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches in which a signal stayed silent for over ten times its usual interval."""
+    found = quality.sampling_gaps(Tables(spark, root).readings)
+    return found.select("variable", "start_ns", "end_ns", "gap_ns", "median_ns")
+
+
+SAMPLING_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT variable, ts_ns FROM readings),
+g AS (SELECT variable, lag(ts_ns) OVER (PARTITION BY variable ORDER BY ts_ns) AS start_ns, ts_ns AS end_ns FROM t),
+m AS (SELECT variable, median(end_ns - start_ns) AS median_ns FROM g WHERE start_ns IS NOT NULL GROUP BY variable)
+SELECT variable, start_ns, end_ns, end_ns - start_ns AS gap_ns, median_ns FROM g JOIN m USING (variable)
+WHERE end_ns - start_ns > 10 * median_ns
+"""

@@ -7,7 +7,8 @@ Layout under the archive folder (all Parquet, partitioned by UTC ``day``):
                   are the archive's soft-deleted versions;
 - ``quarantine``  rejected rows with a reason, by ``batch``;
 - ``digests``     a row count and an order-free checksum per variable and day,
-                  recorded whenever a day is written.
+                  recorded whenever a day is written;
+- ``backfilled``  the archived samples with those of text exports over them.
 
 The winner of a key is the row greatest in ``(received_ns, v_double,
 v_long, v_text, tier)``, nulls lowest: a maximum, so merging batches in any
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 from beamline.functions.times import ns_to_day
 from beamline.operators.joins import checked_broadcast, join_small
 from beamline.operators.ranking import global_row_number, series_prefix_sum
-from beamline.operators.samples import dedup_samples
+from beamline.operators.samples import VALUE_COLUMNS, dedup_samples
 from beamline.sources.tables import SCHEMAS
 
 SCALAR_TYPES = ("NUMERIC", "TEXTUAL")
@@ -55,6 +56,15 @@ DIGEST_SCHEMA = T.StructType([
 ])
 
 
+EXPORT_KEY = ("file_name", "line_no", "variable", "ts_ns")
+BACKFILL_SCHEMA = (
+    T.StructType().add("variable", "string").add("ts_ns", "long")
+    .add("feed", T.StructType().add("v_double", "double").add("v_long", "long").add("v_text", "string"))
+    .add("export", T.StructType().add("file_name", "string").add("line_no", "integer").add("v_double", "double"))
+    .add("day", "date")
+)
+
+
 def classify(readings: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(good, bad)``: rows of catalogued scalar variables, and the others with a ``reason``.
 
@@ -105,6 +115,7 @@ class Archive:
         self.history_path = f"{self.root}/history"
         self.quarantine_path = f"{self.root}/quarantine"
         self.digest_path = f"{self.root}/digests"
+        self.backfill_path = f"{self.root}/backfilled"
 
     # -- reading -------------------------------------------------------------
 
@@ -296,6 +307,41 @@ class Archive:
             one_each = numbered.repartitionById(files.count(), F.col("_file") - 1).sortWithinPartitions("day", "variable", "ts_ns")
             self._overwrite(one_each.select(*DATA_SCHEMA.fieldNames()), self.data_path, ["day"], rebalance=False)
 
+    def backfill(self, spark: SparkSession, records: DataFrame, catalog: DataFrame) -> None:
+        """Merges numeric ``records`` of text exports over the archived feed, into a table of its own.
+
+        ``records`` has ``file_name, line_no, variable, ts_ns, value,
+        n_values``.  Those with several values are left out; those without a
+        time or a numeric catalog entry go to quarantine.  Of records with one
+        key the greatest file, then line wins, earlier backfills included, so
+        loading the same exports again changes nothing.
+        """
+        numeric = catalog.where("datatype = 'NUMERIC'").select("variable", F.lit(True).alias("known"))
+        single = records.where("n_values = 1").join(checked_broadcast(numeric), "variable", "left")
+        good = F.coalesce(F.col("known"), F.lit(False)) & F.col("ts_ns").isNotNull()
+        single.where(~good).select(*EXPORT_KEY, "value").write.mode("overwrite").parquet(f"{self.root}/export_quarantine")
+
+        place = F.struct(F.col("file_name"), F.col("line_no").cast("int").alias("line_no"), F.col("value").alias("v_double"))
+        new = single.where(good).select("variable", "ts_ns", place.alias("export"))
+        old = self.backfilled(spark).where("export is not null").select("variable", "ts_ns", "export")
+        exports = new.unionByName(old).groupBy("variable", "ts_ns").agg(F.max("export").alias("export"))
+        feed = self.read(spark).select("variable", "ts_ns", F.struct(*VALUE_COLUMNS).alias("feed"))
+        merged = feed.join(exports, ["variable", "ts_ns"], "full").withColumn("day", ns_to_day(F.col("ts_ns")))
+        with self._staged(merged, ["day"]) as staged:
+            self._overwrite(staged, self.backfill_path, ["day"])
+
+    def backfilled(self, spark: SparkSession) -> DataFrame:
+        """``variable, ts_ns, feed, export`` of every key: what the feed and what exports hold for it."""
+        return self._read(spark, self.backfill_path, BACKFILL_SCHEMA)
+
+    def read_backfilled(self, spark: SparkSession) -> DataFrame:
+        """The merged samples with their ``origin``, and whether an export replaced a feed sample."""
+        rows, added = self.backfilled(spark), F.col("export").isNotNull()
+        values = [F.when(added, F.col("export.v_double")).otherwise(F.col("feed.v_double")).alias("v_double")]
+        values += [F.when(~added, F.col(f"feed.{c}")).alias(c) for c in ("v_long", "v_text")]
+        origin = F.when(added, "export").otherwise("feed").alias("origin")
+        return rows.select("variable", "ts_ns", *values, origin, (added & F.col("feed").isNotNull()).alias("replaced"))
+
     def audit(self, spark: SparkSession) -> DataFrame:
         """Per variable and day: recorded and actual row counts and digests, and a status.
 

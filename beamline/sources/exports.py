@@ -3,10 +3,7 @@
 A file is a preamble, then sections: ``VARIABLE: NAME``, a blank line, a
 header ``Timestamp (UNIX Format|LOCAL_TIME|UTC_TIME)<sep>...``, data lines
 and a blank line.  A line's meaning depends on the last header above it.
-Lines are generated in place from each stored body; each data line then
-finds its last header line, and its last ``VARIABLE`` line, with backward
-as-of joins keyed by file and bucketed by line number, so a very large file
-is not processed in one task.
+The state is carried from line to line within each stored body.
 
 Rules (the state machine of the export format):
 
@@ -23,15 +20,18 @@ Rules (the state machine of the export format):
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beamline.functions.times import NS_PER_MS, parse_local_ns
-from beamline.operators.asof import asof_backward
-from beamline.session import checkpoint_root
 
 DEFAULT_ZONE = "Europe/Zurich"
-LINES_PER_BUCKET = 100_000
+LINES_PER_BATCH = 20_000
 # A decimal number, optionally signed, with an optional exponent.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -40,52 +40,53 @@ def _strip(col: Column) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
-def export_lines(texts: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
+_NAME = re.compile(r"\S*\s+(\S+)", re.ASCII)
+
+
+def time_format(header: str) -> str:
+    return "unix" if "UNIX Format" in header else "utc" if "UTC_TIME" in header and "LOCAL_TIME" not in header else "local"
+
+
+def data_lines(body: str) -> Iterator[tuple[int, str | None, str, str]]:
+    """``(line_no, variable, time_format, line)`` of a file's data lines, by the rules above."""
+    variable = fmt = None
+    for number, line in enumerate(body.split("\n"), 1):
+        line = line.removesuffix("\r")
+        if line.startswith("VARIABLE"):
+            found, fmt = _NAME.match(line), None
+            variable = found[1] if found else ""
+        elif line.startswith("Timestamp"):
+            fmt = time_format(line)
+        elif not line:
+            fmt = None
+        elif fmt:
+            yield number, variable, fmt, line
+
+
+def export_lines(texts: DataFrame) -> DataFrame:
     """Every data line: ``file_name, line_no, variable, time_format, time_text, fields``.
 
     ``fields`` are the stripped value texts, unparsed.  ``time_format`` is
-    ``unix``, ``utc`` or ``local``.  A line's state is the last header line
-    above it (``VARIABLE``, ``Timestamp`` or blank) and its variable the
-    last ``VARIABLE`` line above it; both are found by backward as-of joins
-    keyed by file and bucketed by line number, so the lines of one very
-    large file are spread over many tasks.
+    ``unix``, ``utc`` or ``local``.  A file's lines are read in order within
+    its own row, so nothing is shuffled or stored on the way.
     """
-    lines = texts.select("file_name", F.posexplode(F.split(F.col("body"), "\n")).alias("_pos", "_raw")).select(
-        "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"),
-        F.regexp_replace(F.col("_raw"), "\r$", "").alias("line"),
-    )
-    line = F.col("line")
-    kind = (
-        F.when(line.startswith("VARIABLE"), F.lit("V"))
-        .when(line.startswith("Timestamp"), F.lit("T"))
-        .when(line == "", F.lit("E"))
-    )
-    fmt = (
-        F.when(line.contains("UNIX Format"), F.lit("unix"))
-        .when(line.contains("LOCAL_TIME"), F.lit("local"))
-        .when(line.contains("UTC_TIME"), F.lit("utc"))
-        .otherwise(F.lit("local"))
-    )
-    # The lines feed two as-of joins (as samples and as probes); they are split from the bodies once and
-    # stored in the shared checkpoint folder, which also cuts the lineage back to the raw texts.
-    checkpoint_root(texts.sparkSession)
-    tagged = lines.withColumn("_kind", kind).withColumn("_fmt", fmt).checkpoint(eager=True)
-    controls = tagged.filter(F.col("_kind").isNotNull()).select(
-        "file_name", "line_no", F.col("_kind").alias("ctl"), F.when(F.col("_kind") == "T", F.col("_fmt")).alias("fmt"),
-        F.regexp_extract(line, r"^\S*\s+(\S+)", 1).alias("name"),
-    )
-    probes = tagged.filter(F.col("_kind").isNull()).select("file_name", "line_no", "line")
-    # Header lines are few: each first takes its section name from the last VARIABLE line at or above
-    # it, so the one join over the data lines carries kind, time format and variable together.
-    sections = controls.filter(F.col("ctl") == "V").select("file_name", "line_no", F.col("name").alias("variable"))
-    named = asof_backward(controls.select("file_name", "line_no", "ctl", "fmt"), sections, ["file_name"], ["variable"],
-                          probe_ts="line_no", sample_ts="line_no", match_ts="_v", bucket_ns=lines_per_bucket)
-    data = asof_backward(probes, named, ["file_name"], ["ctl", "fmt", "variable"], probe_ts="line_no",
-                         sample_ts="line_no", match_ts="_h", bucket_ns=lines_per_bucket).filter(F.col("ctl") == "T")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["file_name", "line_no", "variable", "time_format", "line"]
+        kinds = [pa.string(), pa.int32(), pa.string(), pa.string(), pa.string()]
+        for batch in batches:
+            for file_name, body in zip(*(c.to_pylist() for c in batch.columns)):
+                lines = data_lines(body or "")
+                while some := list(islice(lines, LINES_PER_BATCH)):
+                    columns = [[file_name] * len(some), *zip(*some)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+    schema = "file_name string, line_no int, variable string, time_format string, line string"
+    data = texts.select("file_name", "body").mapInArrow(read, schema)
     sep = F.when(F.col("file_name").endswith(".tsv"), F.lit("\t")).otherwise(F.lit(","))
     fields = F.transform(F.split(F.col("line"), sep), _strip)
     return data.select(
-        "file_name", F.col("line_no").cast("int").alias("line_no"), "variable", F.col("fmt").alias("time_format"),
+        "file_name", "line_no", "variable", "time_format",
         F.get(fields, 0).alias("time_text"), F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0))).alias("fields"),
     )
 
@@ -155,7 +156,7 @@ def write_exports(texts: DataFrame, path: str, zone: str = DEFAULT_ZONE) -> tupl
         F.size("values").cast("int").alias("n_values"), "values", "time_text", "bad_field",
         F.col("ok").alias("accepted"),
     )
-    rows.hint("rebalance", "accepted").write.mode("overwrite").partitionBy("accepted").parquet(path)
+    rows.write.mode("overwrite").partitionBy("accepted").parquet(path)
     stored = texts.sparkSession.read.parquet(path)
     accepted = F.col("accepted").cast("boolean")
     samples = stored.filter(accepted).select(

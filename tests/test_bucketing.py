@@ -155,10 +155,21 @@ def test_interval_joins_any_bucket_width(spark, width):
     assert semi == sorted({t for _, t in want})
 
 
-def test_export_lines_do_not_depend_on_line_buckets(spark, tables_dir):
-    from beamline.sources.exports import export_lines
-    from beamline.sources.tables import read_table
+def test_export_lines_do_not_depend_on_batches(spark, tables_dir, monkeypatch):
+    from beamline.sources import exports
+    from beamline.sources.tables import Tables
     from tests.compare import assert_same_rows
 
-    texts = read_table(spark, tables_dir, "export_texts")
-    assert_same_rows(export_lines(texts, lines_per_bucket=3).collect(), export_lines(texts).collect(), label="lines")
+    texts = Tables(spark, tables_dir).export_texts
+    whole = exports.export_lines(texts).collect()
+    monkeypatch.setattr(exports, "LINES_PER_BATCH", 3)
+    assert whole
+    assert_same_rows(exports.export_lines(texts).collect(), whole, label="lines")
+
+
+def test_section_state_of_an_odd_export():
+    from beamline.sources.exports import data_lines
+
+    # Made up for this test.
+    body = "preamble\nTimestamp UTC_TIME\n0,1\nVARIABLE: A\n\nlost\nTimestamp (UNIX Format),Value\r\n1,2\r\n\r\n3,4\nVARIABLE\nTimestamp\n5,6"
+    assert list(data_lines(body)) == [(3, None, "utc", "0,1"), (8, "A", "unix", "1,2"), (13, "", "local", "5,6")]
