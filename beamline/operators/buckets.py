@@ -38,12 +38,19 @@ def series_cuts(df: DataFrame, series: Sequence[str], ts: str, parts: int) -> Da
 def with_buckets(df: DataFrame, series: Sequence[str], ts: str, width_ns: int | None = None) -> DataFrame:
     """``df`` with ``_b``, a bucket number that rises with ``ts`` in each series.
 
-    With ``width_ns`` buckets are that wide; else they adapt as described
-    above.  The cuts are stored before use, because sketches merged in another
-    order could differ, and every use of ``_b`` must agree.
+    With ``width_ns`` buckets are that wide; else they adapt as described above.
     """
     if width_ns or source_bytes(df) < SMALL_SOURCE_BYTES:
         return df.withColumn("_b", floor_div(F.col(ts), width_ns or NS_PER_DAY))
+    return cut_by_density(df, series, ts)
+
+
+def cut_by_density(df: DataFrame, series: Sequence[str], ts: str) -> DataFrame:
+    """``df`` with ``_b``, the part of its series that a row lies in; series without many rows have one part.
+
+    The cuts are stored before use, because sketches merged in another order
+    could differ, and every use of ``_b`` must agree.
+    """
     parts = 2 * max(4, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cuts = materialized_broadcast(series_cuts(df, series, ts, parts), CUT_BYTES // (8 * parts))
     steps = F.lit([1 << k for k in reversed(range(parts.bit_length()))])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from beamline.functions.times import format_ns_local, format_ns_utc, ns_to_seconds, ns_to_timestamp, parse_ns_utc, to_ns
 from beamline.functions.physics import beta_rel, gamma_rel
 from beamline.operators import windows
+from beamline.operators.deadband import deadband
 from beamline.operators.samples import is_number, numeric_samples, select_samples
 from beamline.operators.workset import WorkingSet
 from beamline.plans.common import (
@@ -220,3 +221,8 @@ e AS (SELECT ts_ns, v_double AS energy, (1000 * v_double + 938.272046) / 938.272
   WHERE variable = '{ENERGY}' AND v_double IS NOT NULL AND NOT isnan(v_double))
 SELECT ts_ns, energy, gamma, sqrt(1 - 1 / (gamma * gamma)) AS beta, sqrt(1 - 1 / (gamma * gamma)) * gamma AS beta_gamma FROM e
 """
+
+
+def deadband_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The scalar feed thinned out: samples that moved by over one percent, or came an hour after the last kept one."""
+    return deadband(numeric_samples(Tables(spark, root).readings))
