@@ -1,10 +1,12 @@
 """Near-duplicate vectors by exact cosine, comparing their leading principal components first.
 
-Unit vectors are turned into the axes of greatest variance.  Close vectors
-are close on each axis, so they meet in cells over the first few.  In a cell,
-tiles of rows are multiplied a few axes at a time; the lengths of what remains
-of two vectors bound what the other axes can add, and pairs that cannot reach
-the threshold are given up.  What is left is checked on the original values.
+Large groups are split into cells around a few centres.  A vector lies in the
+cell of its nearest centre, and is a guest in those whose border is within
+reach, so that no link is lost.  In a cell, vectors are turned into the axes of
+greatest variance, and tiles of rows are multiplied a few axes at a time; the
+lengths of what remains of two vectors bound what the other axes can add, and
+pairs that cannot reach the threshold are given up.  What is left is checked on
+the original values.
 """
 
 from __future__ import annotations
@@ -13,14 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamline.llm.components import Forest, components, deal_groups, stored, whole_groups
 
 TILE_ROWS = 4096
 BLOCK_ROWS = 512
-CELL_AXES = 3
+SAMPLE_ROWS = 4096  # vectors of each length that the centres are chosen from
+MOST_CENTRES = 1024
 STEP_AXES = 16
 
 
@@ -59,6 +62,69 @@ def principal_axes(vectors: DataFrame, sizes: list[int]) -> dict[int, np.ndarray
     return {size: np.linalg.eigh(total.reshape(size, size))[1][:, ::-1] for size, total in totals.items()}
 
 
+def spread_out(rows: np.ndarray, count: int) -> np.ndarray:
+    """``count`` of the unit ``rows``, each the farthest from those chosen before it."""
+    chosen, nearest = [0], rows @ rows[0]
+    while len(chosen) < min(count, len(rows)):
+        chosen.append(int(np.argmin(nearest)))
+        nearest = np.maximum(nearest, rows @ rows[chosen[-1]])
+    return rows[chosen]
+
+
+def cells_of(unit: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's own cell, then rows and later cells that may hold a vector within ``reach`` of them.
+
+    The way to another cell leads over the plane halfway between two centres,
+    so only cells whose plane is within reach matter.
+    """
+    near = unit @ centres.T
+    home = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
+    to_plane = near[np.arange(len(home)), home][:, None] - near
+    later = np.arange(len(centres)) > home[:, None]
+    return home, *np.nonzero(later & (to_plane <= reach * apart[home] + 1e-9))
+
+
+def cell_centres(classes: DataFrame, reach: float) -> dict[int, np.ndarray]:
+    """Centres for each vector length, from a bounded sample.
+
+    More centres make smaller cells with more guests.  Their number is the one
+    that repeats the sample's rows least, tiles of large cells included.
+    """
+    largest = classes.groupBy("label", F.size("vector").alias("size")).count().groupBy("size").agg(F.max("count").alias("n")).collect()
+    centres = {}
+    for size, n in largest:
+        some = classes.where(F.size("vector") == size).orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS if n > TILE_ROWS else 1)
+        sample = unit_rows(matrix(some.select("vector").toArrow()["vector"].combine_chunks()))
+        chosen = spread_out(sample, MOST_CENTRES)
+
+        def repeats(count: int) -> float:
+            copies = 1 + len(cells_of(sample, chosen[:count], reach)[1]) / len(sample)
+            return copies * max(1.0, 2 * copies * n / count / TILE_ROWS)
+
+        counts = [1 << k for k in range(len(chosen).bit_length())]
+        centres[size] = chosen[: min(counts, key=repeats)]
+    return centres
+
+
+def in_cells(classes: DataFrame, centres: dict[int, np.ndarray], reach: float) -> DataFrame:
+    """Each vector in its own ``cell``, and as a ``guest`` in later cells that may hold a vector within ``reach``."""
+    shared = classes.sparkSession.sparkContext.broadcast(centres)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length = pa.compute.list_value_length(batch.column("vector")).to_numpy()
+            for size in np.unique(length).tolist():
+                part = batch.filter(pa.array(length == size))
+                home, i, cell = cells_of(unit_rows(matrix(part.column("vector"))), shared.value[size], reach)
+                rows = part.take(pa.array(np.concatenate([np.arange(len(home)), i])))
+                cells, guest = np.concatenate([home, cell]), np.arange(rows.num_rows) >= len(home)
+                yield rows.append_column("cell", pa.array(cells)).append_column("guest", pa.array(guest))
+
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in classes.schema)
+    return classes.mapInArrow(place, f"{columns}, cell long, guest boolean")
+
+
 def close_pairs(a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows of ``a`` and ``b`` (unit vectors on ordered axes) whose product may reach ``least``."""
     rest_a, rest_b = (np.sqrt(np.maximum(0, np.cumsum(x[:, ::-1] ** 2, axis=1)[:, ::-1])) for x in (a, b))
@@ -89,8 +155,10 @@ def near_duplicates(
     counts the other rows linked directly, ``component_id`` is the smallest
     ``key`` reachable over links, and ``kept`` marks the row that has it.  A
     null label, and a vector that is null, empty, all zero or holds a null or
-    non-finite value, links with nothing.  Keys are unique integers; an empty
-    table gives no rows; other columns are ignored.
+    non-finite value, links with nothing.  Keys are integers.  Rows that share
+    one are compared like any others; null keys count for ``component_id``
+    only where no other key is reachable.  An empty table gives no rows; other
+    columns are ignored.
     """
     spark = table.sparkSession
     values = F.col("vector")
@@ -101,35 +169,12 @@ def near_duplicates(
     valid = rows.where("usable").drop("usable")
 
     # Equal vectors are compared as one, with their number.
-    classes = stored(valid.groupBy("label", "vector").agg(F.min("row_key").alias("node"), F.count("*").alias("copies")), "vectors")
-    sizes = [r[0] for r in classes.select(F.size("vector")).distinct().collect()]
-    axes = spark.sparkContext.broadcast(principal_axes(classes, sizes))
+    alike = valid.groupBy("label", "vector").agg(F.min("row_key").alias("smallest"), F.count("*").alias("copies"))
+    classes = stored(alike.withColumn("node", F.monotonically_increasing_id()), "vectors")
     reach = float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-9
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each vector in its own cell, and as a guest in later cells that it may have partners in."""
-        for batch in batches:
-            length = pa.compute.list_value_length(batch.column("vector")).to_numpy()
-            for size in np.unique(length).tolist():
-                part = batch.filter(pa.array(length == size))
-                turned = unit_rows(matrix(part.column("vector"))) @ axes.value[size][:, :CELL_AXES]
-                low, own, high = (np.floor((turned + x) / (2 * reach)).astype(np.int64) for x in (-reach, 0, reach))
-                weight = 1 << (20 * np.arange(turned.shape[1]))
-                home = own @ weight
-                seen: list[np.ndarray] = []
-                for corner in range(1 << turned.shape[1]):
-                    cell = np.where(corner >> np.arange(turned.shape[1]) & 1, high, low) @ weight
-                    new = (cell > home) & ~np.any([cell == x for x in seen], axis=0) if seen else cell > home
-                    seen.append(cell)
-                    yield from emit(part.filter(pa.array(new)), cell[new], True)
-                yield from emit(part, home, False)
-
-    def emit(part: pa.RecordBatch, cell: np.ndarray, guest: bool) -> Iterator[pa.RecordBatch]:
-        if part.num_rows:
-            yield part.append_column("cell", pa.array(cell)).append_column("guest", pa.array([guest] * part.num_rows))
-
-    label_type = table.schema[label].dataType.simpleString()
-    placed = classes.mapInArrow(place, f"label {label_type}, vector array<double>, node long, copies long, cell long, guest boolean")
+    centres = cell_centres(classes, reach)
+    axes = spark.sparkContext.broadcast(principal_axes(classes, list(centres)))
+    placed = in_cells(classes.drop("smallest"), centres, reach)
     placed = placed.withColumns({"row_hash": F.xxhash64("node"), "length": F.size("vector")})
     keys = ["label", "length", "cell"]
     dealt = deal_groups(placed, keys, TILE_ROWS).withColumn("group", F.xxhash64(*keys, "tile_a", "tile_b"))
@@ -142,18 +187,20 @@ def near_duplicates(
 
     found = stored(ordered.sortWithinPartitions("group", *keys).mapInArrow(compare, "a long, b long, n long"), "vector-links")
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("linked"))
-    classes = classes.join(counts, "node", "left").join(components(found.where("b is not null")), "node", "left")
-    result = classes.select(
+    joined = classes.join(counts, "node", "left").join(components(found.where("b is not null")), "node", "left")
+    joined = joined.withColumn("component", F.coalesce("component", "node"))
+    names = joined.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    result = joined.join(names, "component").select(
         F.xxhash64("label", "vector").alias("hash"),
         "label",
         "vector",
         (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
-        F.coalesce("component", "node").alias("component_id"),
+        "component_id",
     )
     done = valid.withColumn("hash", F.xxhash64("label", "vector")).join(result, ["hash", "label", "vector"]).select("row_key", "n_links", "component_id")
     alone = rows.where("not usable").select("row_key", F.lit(0).cast("long").alias("n_links"), F.col("row_key").alias("component_id"))
     return done.unionByName(alone).select(
-        F.col("row_key").alias(key), "n_links", "component_id", (F.col("row_key") == F.col("component_id")).alias("kept")
+        F.col("row_key").alias(key), "n_links", "component_id", F.col("row_key").eqNullSafe(F.col("component_id")).alias("kept")
     )
 
 
