@@ -11,22 +11,48 @@ the shared folder, which cuts the lineage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beamline.session import new_work_dir
 
 
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared folder and read back."""
-    path = f"{new_work_dir(df.sparkSession, purpose)}/rows"
+    folder = new_work_dir(df.sparkSession, purpose)
+    path = f"{folder}/rows"
     df.write.parquet(path)
+    if (made := _made.get()) is not None:
+        made.append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_folders() -> Iterator[list[str]]:
+    """A list of the folders that :func:`stored` makes inside the block."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield made
+    finally:
+        _made.reset(token)
+
+
+def remove_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Removes folders that :func:`stored` has made and nothing reads any more."""
+    for folder in folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _nearest(links: DataFrame) -> DataFrame:
     """The smallest of each node ``u`` and its neighbours ``v``."""
     return links.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))

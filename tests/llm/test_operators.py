@@ -300,3 +300,22 @@ def test_pipeline_keeps_one_of_equal_rows_whatever_their_ids(spark, tmp_path):
         docs = corpus_pipeline.stored(stage(spark, docs, str(tmp_path)), "stage")
     kept = sorted((r.text, r.doc_id) for r in docs.collect() if r.text)
     assert kept == sorted([("no id but a text of its own", None), (PASSAGE, 1), ("short", 1), ("said twice", 2)])
+
+
+def test_whole_pipeline_over_odd_rows(spark, tmp_path, monkeypatch):
+    """The last stages redact and pack what is left; a column of the documents that is called row_id stays theirs."""
+    root = tmp_path / "shared"
+    monkeypatch.setattr("beamline.session.checkpoint_root", lambda spark: str(root))
+    spark.createDataFrame([(1, None)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    texts = [None, "", "write to a.b@example.com today", PASSAGE, PASSAGE, "write to a.b@example.com today"]
+    spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, row_id string").write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    found = {r.doc_id: tokenizer.decode(ids_of(r.ids)[:-1]) for r in pieces}
+    assert found == {0: "", 2: "write to [email] today", 3: PASSAGE}
+    assert len(list(root.iterdir())) == 1  # only the result is left
+
+    redacted = corpus_pipeline.redact_personal_data(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert {r.doc_id: r.text for r in redacted.collect()}[2] == "write to [email] today" and redacted.columns == ["doc_id", "text", "row_id"]
