@@ -75,15 +75,14 @@ def calibration_roles() -> dict[str, Column]:
     return roles
 
 
-def measurements(waveforms: DataFrame, readings: DataFrame, horizon_ns: int, drop_nan: bool,
-                 acq: DataFrame | None = None) -> DataFrame:
+def measurements(waveforms: DataFrame, readings: DataFrame, horizon_ns: int, acq: DataFrame | None = None) -> DataFrame:
     """One row per matched acquisition element with beam sizes and the five calibrations (and their times).
 
     ``acq`` may pass acquisitions already computed by :func:`acquisitions`.
     """
     acq = (acquisitions(waveforms) if acq is None else acq).filter("matched").drop("matched")
     names = [f"BSRT.{b}:{c}" for b in BEAMS for c in CALIBRATIONS] + [ENERGY]
-    calibrated = attach_calibrations(acq, ["beam", "ts_ns"], calibration_roles(), calibration_samples(readings, names, drop_nan), horizon_ns)
+    calibrated = attach_calibrations(acq, ["beam", "ts_ns"], calibration_roles(), calibration_samples(readings, names), horizon_ns)
     return explode_elements(calibrated.withColumn("matched", F.lit(True)))
 
 

@@ -18,16 +18,15 @@ from beamline.operators.asof import asof_backward
 from beamline.operators.samples import dedup_samples, is_number
 
 
-def calibration_samples(readings: DataFrame, names: Sequence[str], drop_nan: bool) -> DataFrame:
-    """``(variable, ts_ns, value)``: de-duplicated ``v_double`` samples of ``names``, null values dropped.
+def calibration_samples(readings: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``(variable, ts_ns, value)``: de-duplicated ``v_double`` samples of ``names``.
 
-    With ``drop_nan`` NaN values are dropped too, so an earlier sample is used.
+    Null and NaN values are dropped, so the latest valid one before them counts.
     """
     s = dedup_samples(readings.filter(F.col("variable").isin(list(names)))).select(
         "variable", "ts_ns", F.col("v_double").alias("value")
     )
-    keep = is_number(F.col("value")) if drop_nan else F.col("value").isNotNull()
-    return s.filter(keep)
+    return s.filter(is_number(F.col("value")))
 
 
 def attach_calibrations(

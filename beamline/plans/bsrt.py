@@ -39,8 +39,7 @@ acq AS (SELECT beam, ts_ns, any_value(v_doubles) FILTER (WHERE role = 'SIGMA_H')
 m AS (SELECT * FROM acq WHERE len(sigma_h) = len(sigma_v) AND len(sigma_h) = len(slots))"""
 
 
-def _measurements_sql(drop_nan: bool) -> str:
-    nan = "AND NOT isnan(v_double)" if drop_nan else ""
+def _measurements_sql() -> str:
     roles = {"lsf_h": "LSF_H", "lsf_v": "LSF_V", "beta_h": "BETA_H", "beta_v": "BETA_V"}
     names = {r: f"'BSRT.' || beam || ':{c}'" for r, c in roles.items()}
     names["energy"] = f"'{ENERGY}'"
@@ -54,7 +53,7 @@ def _measurements_sql(drop_nan: bool) -> str:
         f"CASE WHEN t_{r} >= a.ts_ns - {NS_30_DAYS} THEN t_{r} END AS {r}_ns" for r in names
     )
     return f"""{SAMPLES_SQL}, {_acq_sql()},
-cal AS (SELECT variable, ts_ns, v_double FROM samples WHERE v_double IS NOT NULL {nan}),
+cal AS (SELECT variable, ts_ns, v_double FROM samples WHERE v_double IS NOT NULL AND NOT isnan(v_double)),
 acqn AS (SELECT m.*, {cols} FROM m),
 calib AS (SELECT a.beam, a.ts_ns, a.slots, a.sigma_h, a.sigma_v, {picks} FROM acqn a {joins}),
 meas AS (SELECT beam, ts_ns, CAST(unnest(range(len(slots))) AS INTEGER) AS i, unnest(slots) AS slot,
@@ -62,6 +61,9 @@ meas AS (SELECT beam, ts_ns, CAST(unnest(range(len(slots))) AS INTEGER) AS i, un
     beta_v, beta_v_ns, energy, energy_ns FROM calib)"""
 
 
+_MEASUREMENTS_SQL = _measurements_sql()
+
+
 EXPLODE_SLOTS_SQL = f"""
 WITH {_acq_sql()}
 SELECT beam, ts_ns, CAST(unnest(range(len(slots))) AS INTEGER) AS i, unnest(slots) AS slot,
@@ -72,11 +74,11 @@ SELECT beam, ts_ns, CAST(unnest(range(len(slots))) AS INTEGER) AS i, unnest(slot
 def slot_measurements(spark: SparkSession, root: str) -> DataFrame:
     """Beam sizes of every acquisition element with the five calibrations as of its time."""
     t = Tables(spark, root)
-    return bsrt.measurements(t.waveforms, t.readings, NS_30_DAYS, drop_nan=True).select(*MEASUREMENT_COLUMNS)
+    return bsrt.measurements(t.waveforms, t.readings, NS_30_DAYS).select(*MEASUREMENT_COLUMNS)
 
 
 SLOT_MEASUREMENTS_SQL = f"""
-WITH {_measurements_sql(True)}
+WITH {_MEASUREMENTS_SQL}
 SELECT {', '.join(MEASUREMENT_COLUMNS)} FROM meas
 """
 
@@ -99,7 +101,7 @@ emit AS (SELECT beam, ts_ns, slot, CASE WHEN isnan(eh * bg) THEN NULL ELSE eh *
 def emittance_rows(spark: SparkSession, root: str) -> DataFrame:
     """Emittance per beam, acquisition and slot, as a lazy plan (no tables written)."""
     t = Tables(spark, root)
-    return bsrt.emittance(bsrt.measurements(t.waveforms, t.readings, NS_30_DAYS, drop_nan=False))
+    return bsrt.emittance(bsrt.measurements(t.waveforms, t.readings, NS_30_DAYS))
 
 
 def bsrt_emittance(spark: SparkSession, root: str) -> DataFrame:
@@ -112,13 +114,13 @@ def bsrt_emittance(spark: SparkSession, root: str) -> DataFrame:
         "beam", "ts_ns", F.size("sigma_h").alias("n_h"), F.size("sigma_v").alias("n_v"), F.size("slots").alias("n_slots")
     )
     mismatches.write.mode("overwrite").parquet(f"{out}/mismatches")
-    rows = bsrt.measurements(t.waveforms, t.readings, NS_30_DAYS, drop_nan=False, acq=acq)
+    rows = bsrt.measurements(t.waveforms, t.readings, NS_30_DAYS, acq=acq)
     bsrt.emittance(rows).write.mode("overwrite").parquet(f"{out}/emittance")
     return spark.read.parquet(f"{out}/emittance")
 
 
 BSRT_EMITTANCE_SQL = f"""
-WITH {_measurements_sql(False)}, {_emittance_sql()}
+WITH {_MEASUREMENTS_SQL}, {_emittance_sql()}
 SELECT beam, ts_ns, slot, emit_h, emit_v, energy FROM emit
 """
 
@@ -148,7 +150,7 @@ def select_slots(spark: SparkSession, root: str) -> DataFrame:
 
 
 SELECT_SLOTS_SQL = f"""
-WITH {_measurements_sql(False)}, {_emittance_sql()},
+WITH {_MEASUREMENTS_SQL}, {_emittance_sql()},
 loaded AS (SELECT * FROM emit WHERE ts_ns BETWEEN {sql_ns('2017-12-11 00:00')} AND {sql_ns('2018-01-22 00:00')}),
 chosen AS (SELECT DISTINCT slot FROM loaded WHERE beam = 'B1' ORDER BY slot LIMIT 3)
 SELECT slot, ts_ns, emit_h, emit_v FROM loaded
@@ -160,13 +162,13 @@ WHERE beam = 'B1' AND slot IN (SELECT slot FROM chosen)
 def override_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Emittance with beta 200 (H), 180 (V) and 6500 GeV imposed on 2017-12-20."""
     t = Tables(spark, root)
-    rows = bsrt.measurements(t.waveforms, t.readings, NS_30_DAYS, drop_nan=False)
+    rows = bsrt.measurements(t.waveforms, t.readings, NS_30_DAYS)
     changed = bsrt.override(rows, F.col("ts_ns").between(DAY_T1, DAY_T2), {"beta_h": 200.0, "beta_v": 180.0, "energy": 6500.0})
     return bsrt.emittance(changed)
 
 
 OVERRIDE_CALIBRATION_SQL = f"""
-WITH {_measurements_sql(False).replace('meas AS (', 'raw AS (')},
+WITH {_MEASUREMENTS_SQL.replace('meas AS (', 'raw AS (')},
 meas AS (SELECT * REPLACE (
     CASE WHEN ts_ns BETWEEN {sql_ns('2017-12-20 00:00')} AND {sql_ns('2017-12-21 00:00')} THEN 200.0 ELSE beta_h END AS beta_h,
     CASE WHEN ts_ns BETWEEN {sql_ns('2017-12-20 00:00')} AND {sql_ns('2017-12-21 00:00')} THEN 180.0 ELSE beta_v END AS beta_v,
@@ -185,7 +187,7 @@ def rolling_stderr(spark: SparkSession, root: str) -> DataFrame:
 
 
 ROLLING_STDERR_SQL = f"""
-WITH {_measurements_sql(False)}, {_emittance_sql()},
+WITH {_MEASUREMENTS_SQL}, {_emittance_sql()},
 r AS (SELECT beam, slot, ts_ns, row_number() OVER w AS i, avg(emit_h) OVER f AS m, stddev_samp(emit_h) OVER f AS s
   FROM emit WINDOW w AS (PARTITION BY beam, slot ORDER BY ts_ns),
     f AS (PARTITION BY beam, slot ORDER BY ts_ns ROWS BETWEEN 9 PRECEDING AND CURRENT ROW))
@@ -205,7 +207,7 @@ def emittance_per_fill_mode(spark: SparkSession, root: str) -> DataFrame:
 
 
 EMITTANCE_PER_FILL_MODE_SQL = f"""
-WITH {_measurements_sql(False)}, {_emittance_sql()}
+WITH {_MEASUREMENTS_SQL}, {_emittance_sql()}
 SELECT e.beam, p.fill, p.mode, count(*) AS n, count(DISTINCT e.slot) AS n_slots, avg(e.emit_h) AS mean_h,
   avg(e.emit_v) AS mean_v
 FROM emit e JOIN fill_phases p ON e.ts_ns >= p.start_ns AND (p.end_ns IS NULL OR e.ts_ns <= p.end_ns)
@@ -287,7 +289,7 @@ def fill_emittance_blowup(spark: SparkSession, root: str) -> DataFrame:
 
 
 FILL_EMITTANCE_BLOWUP_SQL = f"""
-WITH {_measurements_sql(False)}, {_emittance_sql()},
+WITH {_MEASUREMENTS_SQL}, {_emittance_sql()},
 pts AS (SELECT beam, slot, 'H' AS plane, ts_ns, emit_h AS e FROM emit WHERE emit_h IS NOT NULL
   UNION ALL SELECT beam, slot, 'V', ts_ns, emit_v FROM emit WHERE emit_v IS NOT NULL),
 j AS (SELECT p.fill, p.start_ns, x.* FROM pts x JOIN fill_phases p
