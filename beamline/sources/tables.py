@@ -52,6 +52,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("positions", T.ArrayType(_D)), ("amplitudes", T.ArrayType(_D)),
         ("emit_logged", T.ArrayType(_D)),
     ),
+    "bunch_intensities": _schema(("variable", _S), ("ts_ns", _L), ("received_ns", _L), ("v_doubles", T.ArrayType(_D))),
 }
 
 
