@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from beamline.functions.times import NS_PER_HOUR, to_ns
-from beamline.plans.common import INTENSITY
+from beamline.plans.common import INTENSITY, NUMERIC_SQL, SAMPLES_SQL
 from beamline.plans.exports import EXPORT_LINES_SQL
 from beamline.session import new_work_dir
 from beamline.sources import exports
 from beamline.sources.archive import Archive
 from beamline.sources.tables import Tables
 from beamline.streaming import ingest as streaming
+from beamline.streaming import rollup
 
 PURGE_CUTOFF_NS = to_ns("2018-01-10 00:00")
 
@@ -125,6 +126,20 @@ SELECT variable, ts_ns, received_ns, v_double, v_long, v_text FROM (
 """
 
 
+def stream_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean and extremes of every numeric signal by UTC hour, kept by a streaming query over the scalar feed."""
+    work = new_work_dir(spark, "hourly-rollup")
+    rollup.keep_hourly(streaming.table_stream(spark, root), f"{work}/output", f"{work}/checkpoint").awaitTermination()
+    return rollup.read_hourly(spark, f"{work}/output")
+
+
+STREAM_HOURLY_ROLLUP_SQL = f"""
+WITH {SAMPLES_SQL}, {NUMERIC_SQL}
+SELECT variable, (ts_ns // {NS_PER_HOUR}) * {NS_PER_HOUR} AS hour_ns, count(*) AS n, avg(value) AS mean, min(value) AS min, max(value) AS max
+FROM numeric GROUP BY ALL
+"""
+
+
 def backfill_archive(spark: SparkSession, root: str) -> DataFrame:
     """A fresh archive with the samples of all text exports merged over it, and where each sample came from."""
     archive, t = _ingested(spark, root), Tables(spark, root)

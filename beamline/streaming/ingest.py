@@ -11,6 +11,7 @@ checkpoint lets a restarted query resume after the last committed batch.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,12 @@ def table_stream(spark: SparkSession, root: str) -> DataFrame:
     return feed_stream(spark, root, file_glob=path.getName(), files_per_batch=1)
 
 
+def run_batches(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True):
+    """Starts a query that gives ``write`` each batch of new or changed rows with its number; all there is now, or every minute."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
 def stream_ingest(stream: DataFrame, catalog: DataFrame, archive: Archive, checkpoint: str, available_now: bool = True):
     """Starts the ingest query; returns the running ``StreamingQuery``.
 
@@ -53,9 +60,7 @@ def stream_ingest(stream: DataFrame, catalog: DataFrame, archive: Archive, check
     def merge(batch: DataFrame, batch_id: int) -> None:
         archive.ingest(batch.sparkSession, batch, catalog, batch_id=f"stream-{stream_id}-{batch_id:012d}")
 
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return run_batches(stream, merge, checkpoint, available_now)
 
 
 def arrival_counts(stream: DataFrame, window_ns: int = NS_PER_HOUR, late_ns: int = LATE_NS,
@@ -102,9 +107,7 @@ def _keep_page(rows: DataFrame, output: str, checkpoint: str, available_now: boo
         (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(output))
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return run_batches(rows, write, checkpoint, available_now)
 
 
 def keep_latest_values(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True):
