@@ -1,7 +1,7 @@
 """Join helpers whose physical strategy depends on a checked size.
 
-A dimension table (catalog, entities, fills) is broadcast only after its row
-count has been measured against a bound; above the bound the join is a
+A dimension table (catalog, entities, fills) is broadcast only after its rows
+and bytes have been measured against bounds; above either the join is a
 shuffle join, where adaptive execution splits skewed keys.  Probing a hot
 variable or entity through a broadcast keeps it off a single task.  A
 summary derived from the data is first checkpointed, so measuring it does
@@ -16,26 +16,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 1 << 28
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row of ``df`` takes: 8 for each column, and the texts of those without a fixed width."""
+    fixed = (T.NumericType, T.BooleanType, T.DatetimeType, T.NullType)
+    varying = [F.col(f"`{f.name}`") for f in df.schema if not isinstance(f.dataType, fixed)]
+    return sum((F.coalesce(F.octet_length(c.cast("string")), F.lit(0)).cast("long") for c in varying), F.lit(8 * len(df.columns)).cast("long"))
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes; looks at max_rows + 1 rows at most."""
+    sizes = df.select(row_bytes(df).alias("size")).limit(max_rows + 1)
+    n, size = sizes.agg(F.count("*"), F.sum("size")).first()
+    return n <= max_rows and (size or 0) <= max_bytes
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if its size is within the bound, else unchanged."""
+    """``df`` marked for broadcast if its size is within the bounds, else unchanged."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def materialized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """A derived summary computed once, then broadcast if its row count is within the bound.
+    """A derived summary computed once, then broadcast if its size is within the bounds.
 
     The summary is checkpointed to the session's shared checkpoint folder
     (which cuts its lineage), so counting it and joining it do not compute
-    it twice.  Above the bound it is joined by shuffle.
+    it twice.  Above them it is joined by shuffle.
     """
     from beamline.session import checkpoint_root
 

@@ -7,6 +7,7 @@ import pytest
 
 from beamline.operators.catalog import node_depths
 from beamline.operators.fitcache import FitCache
+from beamline.operators.joins import fits_broadcast
 from beamline.operators.fitting import fit_gaussian, fit_growth
 from beamline.operators.ranking import global_row_number
 from beamline.operators.windows import moving_average
@@ -66,3 +67,10 @@ def test_zero_beta_gives_null_for_its_row_only(spark):
 def test_fit_versions_are_found_by_file_system_path(spark, tmp_path):
     spark.range(1).write.parquet(f"file://{tmp_path}/fits/v3")
     assert FitCache(f"file://{tmp_path}/fits")._versions(spark) == [3]
+
+
+def test_tables_are_broadcast_only_within_bounds_of_rows_and_bytes(spark):
+    wide = spark.createDataFrame([(i, "x" * 1000, ["y" * 500], None) for i in range(20)], "id long, text string, parts array<string>, `a.b` date")
+    assert fits_broadcast(wide) and fits_broadcast(wide.where("id < 0"))
+    assert not fits_broadcast(wide, max_rows=19) and fits_broadcast(wide, max_rows=20)
+    assert not fits_broadcast(wide, max_bytes=30_000) and fits_broadcast(wide, max_bytes=31_000)

@@ -113,3 +113,25 @@ def test_phase_fits_equal_window_fits(spark):
             assert p["a"] == pytest.approx(r["a"], rel=1e-9) and p["tau"] == pytest.approx(r["tau"], rel=1e-9)
     running = per_phase[(7002, 1, "H")]
     assert running["t2_ns"] is None and running["n"] == 10
+
+
+def test_forced_fits_replace_stored_ones_and_hide_those_without_points(spark):
+    points = bsrt.planes_long(_emittance_rows(spark)).where("plane = 'H'")
+    keys = points.select("beam", "slot", "plane").distinct().withColumn("t1_ns", F.lit(T0)).withColumn("t2_ns", F.lit(T0 + 3600 * 10**9))
+    cache = FitCache(os.path.join(tempfile.mkdtemp(prefix="fit-cache-test-"), "fits"))
+    cache.refresh(spark, points, keys)
+    doubled = points.where("slot <> 2").withColumn("e", F.col("e") * 2)
+    cache.refresh(spark, doubled, keys.where("slot <> 9"), force=True)
+    found = {r.slot: (r.run, r.a) for r in cache.read(spark).collect()}
+    assert set(found) == {1, 9} and found[1] == (2, pytest.approx(4.0, rel=1e-6)) and found[9][0] == 1
+    cache.refresh(spark, points, keys)
+    assert {r.slot: r.run for r in cache.read(spark).collect()} == {1: 2, 2: 3, 9: 1}
+
+
+def test_scores_of_fitted_curves(spark):
+    fit = ("B1", 1, "H", T0, T0 + 100 * MIN, T0 + MIN, 2.0, 600.0)
+    fits = spark.createDataFrame([(*fit, "ok"), (*fit[:2], "V", *fit[3:], "failed")], "beam string, slot long, plane string, t1_ns long, t2_ns long, t0_ns long, a double, tau double, status string")
+    rows = [("B1", T0 + 11 * MIN, 1, 6.0, 1.0), ("B1", T0 + MIN, 1, None, 1.0), ("B1", T0 - 1, 1, 6.0, 1.0), ("B2", T0 + MIN, 1, 6.0, 1.0)]
+    emit = spark.createDataFrame(rows, "beam string, ts_ns long, slot long, emit_h double, emit_v double")
+    found = [tuple(r) for r in bsrt.evaluate_fits(emit, fits).collect()]
+    assert found == [("B1", 1, "H", T0 + 11 * MIN, 6.0, pytest.approx(2 * math.e), pytest.approx(6 - 2 * math.e))]
