@@ -5,8 +5,9 @@ interval is listed once per time bucket it touches, and points join it on
 the bucket (an equi-join) before the exact bounds are checked.  The listed
 intervals grow with the total interval length over bucket width, not with
 the number of points, and are broadcast only within a checked size.
-Intervals with no end (still running) are few; they join by a broadcast
-range comparison.
+Intervals with no end (still running) are few.  They are listed under one
+key, which only points after the first of their starts carry too, so the
+points are read once.
 """
 
 from __future__ import annotations
@@ -18,6 +19,17 @@ from beamline.functions.times import NS_PER_DAY, floor_div
 from beamline.operators.joins import checked_broadcast
 
 
+RUNNING = -(1 << 62)  # the bucket of intervals without an end
+
+
+def _listed(intervals: DataFrame, start: str, end: str, bucket_ns: int) -> tuple[DataFrame, int | None]:
+    """``intervals`` once per bucket ``_b`` that they touch, and the first start of those still running."""
+    buckets = F.sequence(floor_div(F.col(start), bucket_ns), floor_div(F.col(end), bucket_ns))
+    closed = intervals.filter(F.col(end).isNotNull()).withColumn("_b", F.explode(buckets))
+    running = intervals.filter(F.col(end).isNull())
+    return closed.unionByName(running.withColumn("_b", F.lit(RUNNING))), running.agg(F.min(start)).first()[0]
+
+
 def interval_join(
     points: DataFrame,
     intervals: DataFrame,
@@ -33,20 +45,15 @@ def interval_join(
     must not share names with point columns other than through ``start``,
     ``end`` (which are kept as the interval's).
     """
-    closed = intervals.filter(F.col(end).isNotNull())
-    open_ended = intervals.filter(F.col(end).isNull())
-    listed = closed.withColumn(
-        "_b",
-        F.explode(F.sequence(floor_div(F.col(start), bucket_ns), floor_div(F.col(end), bucket_ns))),
-    )
-    keyed = points.withColumn("_b", floor_div(F.col(ts), bucket_ns))
-    by_bucket = (
-        keyed.join(checked_broadcast(listed), "_b")
-        .filter((F.col(ts) >= F.col(start)) & (F.col(ts) <= F.col(end)))
-        .drop("_b")
-    )
-    running = points.join(checked_broadcast(open_ended), F.col(ts) >= F.col(start))
-    return by_bucket.unionByName(running)
+    listed, open_from = _listed(intervals, start, end, bucket_ns)
+    bucket = floor_div(F.col(ts), bucket_ns)
+    if open_from is None:
+        keyed = points.withColumn("_b", bucket)
+    else:
+        late = F.when(F.col(ts) >= open_from, F.array(bucket, F.lit(RUNNING))).otherwise(F.array(bucket))
+        keyed = points.withColumn("_b", F.explode(late))
+    inside = (F.col(ts) >= F.col(start)) & (F.col(end).isNull() | (F.col(ts) <= F.col(end)))
+    return keyed.join(checked_broadcast(listed), "_b").filter(inside).drop("_b")
 
 
 def interval_semi_join(
@@ -62,21 +69,15 @@ def interval_semi_join(
     Closed intervals are listed per bucket as in :func:`interval_join` and
     matched by a left-semi join, which never repeats a point.  Running
     intervals (null end) all end at infinity, so together they cover
-    ``[least start, inf)``: one bound, computed from the small interval table.
+    ``[least start, inf)``, and later points need no other interval.
     """
-    closed = intervals.filter(F.col(end).isNotNull()).select(start, end)
-    listed = closed.withColumn(
-        "_b", F.explode(F.sequence(floor_div(F.col(start), bucket_ns), floor_div(F.col(end), bucket_ns)))
-    ).select(F.col("_b").alias("_ib"), F.col(start).alias("_is"), F.col(end).alias("_ie"))
-    open_from = intervals.filter(F.col(end).isNull()).agg(F.min(start)).first()[0]
-    keyed = points.withColumn("_b", floor_div(F.col(ts), bucket_ns))
-    cond = (F.col("_b") == F.col("_ib")) & (F.col(ts) >= F.col("_is")) & (F.col(ts) <= F.col("_ie"))
-    in_closed = keyed.join(checked_broadcast(listed), cond, "left_semi").drop("_b")
-    if open_from is None:
-        return in_closed
-    late = F.col(ts) >= F.lit(int(open_from))
-    not_late = keyed.filter(~late)
-    return not_late.join(checked_broadcast(listed), cond, "left_semi").drop("_b").unionByName(points.filter(late))
+    listed, open_from = _listed(intervals.select(start, end), start, end, bucket_ns)
+    spans = listed.select(F.col("_b").alias("_ib"), F.col(start).alias("_is"), F.col(end).alias("_ie"))
+    bucket = floor_div(F.col(ts), bucket_ns)
+    if open_from is not None:
+        bucket = F.when(F.col(ts) >= open_from, RUNNING).otherwise(bucket)
+    inside = (F.col("_b") == F.col("_ib")) & (F.col(ts) >= F.col("_is")) & (F.col("_ie").isNull() | (F.col(ts) <= F.col("_ie")))
+    return points.withColumn("_b", bucket).join(checked_broadcast(spans), inside, "left_semi").drop("_b")
 
 
 def state_intervals(flags: DataFrame, value: str = "value", on: int = 1, ts: str = "ts_ns") -> DataFrame:
