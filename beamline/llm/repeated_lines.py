@@ -21,13 +21,16 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beamline.llm.chunks import text_slices
 from beamline.llm.components import stored
 from beamline.operators.joins import join_small
 
 LEAST_WORDS = 50
+SLICE_BYTES = 1 << 22  # of text that is handled at once
 
 
 def real_lines(text: str | None) -> list[str]:
@@ -49,13 +52,17 @@ def line_table(rows: DataFrame, least_words: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
 
-        for batch in batches:
+        for batch in text_slices(batches, most=SLICE_BYTES):
+            found, digests = [], []
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if lines := real_lines(text):
-                    ahead, back = shortest_runs(np.array([len(x.split()) for x in lines], dtype=np.int64), least_words)
-                    if ahead[0]:  # else the whole text is too short for a passage
-                        columns = [np.full(len(lines), row), np.arange(len(lines)), list(map(xxh3_128_digest, lines)), ahead, back]
-                        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["row", "at", "line", "ahead", "back"])
+                lines = real_lines(text)
+                words = [len(x.split()) for x in lines]
+                if lines and sum(words) >= least_words:  # else the whole text is too short for a passage
+                    found.append((np.full(len(lines), row), np.arange(len(lines)), *shortest_runs(np.array(words, dtype=np.int64), least_words)))
+                    digests += map(xxh3_128_digest, lines)
+            if found:
+                row, at, ahead, back = map(np.concatenate, zip(*found))
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, [row, at, digests, ahead, back])), ["row", "at", "line", "ahead", "back"])
 
     return rows.mapInArrow(cut, "row long, at long, line binary, ahead long, back long")
 
@@ -119,11 +126,13 @@ def remove_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS, key: s
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = list(names).index(text)
-        for batch in batches:
-            pairs = zip(batch.column(place).to_pylist(), batch.column(len(names)).to_pylist())
-            kept = [without_runs(t, [(r["at"], r["length"]) for r in runs]) if runs and t else t for t, runs in pairs]
-            columns = batch.columns[: len(names)]
-            columns[place] = pa.array(kept, pa.string())
+        for batch in text_slices(batches, place, SLICE_BYTES):
+            columns, runs = batch.columns[: len(names)], batch.column(len(names))
+            if runs.null_count < len(runs):  # texts without later copies stay as they are
+                changed, texts = runs.is_valid(), columns[place]
+                pairs = zip(texts.filter(changed).to_pylist(), runs.filter(changed).to_pylist())
+                kept = [without_runs(t, [(r["at"], r["length"]) for r in own]) for t, own in pairs]
+                columns[place] = pa.compute.replace_with_mask(texts, changed, pa.array(kept, texts.type))
             yield pa.RecordBatch.from_arrays(columns, list(names.values()))
 
     done = joined.mapInArrow(cut, held.drop("row").schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from beamline.llm import repeated_lines
@@ -53,3 +54,17 @@ def test_shortest_runs():
         for i in range(5):
             assert ahead[i] == min((n for n in range(1, 6 - i) if sum(words[i : i + n]) >= 9), default=0)
             assert back[i] == min((n for n in range(1, i + 2) if sum(words[i + 1 - n : i + 1]) >= 9), default=0)
+
+
+def test_lines_of_many_texts_come_in_one_batch():
+    class Rows:
+        """Stands in for a table, to get the function that its tasks run."""
+
+        def mapInArrow(self, task, schema):
+            return task
+
+    texts = ["\n".join([LINES["c"], LINES["a"]])] * 100
+    batch = pa.RecordBatch.from_arrays([pa.array(range(100)), pa.array(texts)], ["row", "text"])
+    found = list(repeated_lines.line_table(Rows(), 9)(iter([batch])))
+    assert [x.num_rows for x in found] == [200]
+    assert found[0].column(0).to_pylist() == [i // 2 for i in range(200)]
