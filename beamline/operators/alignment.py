@@ -73,7 +73,7 @@ def align_rows(masters: DataFrame, samples: DataFrame, names: Sequence[str], hor
     ``ts_ns``, within ``horizon_ns``; ``exact`` its value at that very time.
     """
     probes = masters.select("ts_ns", "master", F.explode(F.lit(list(names)).cast("array<string>")).alias("variable"))
-    matched = asof_backward(probes, samples, ["variable"], ["value"], horizon_ns=horizon_ns)
+    matched = asof_backward(probes, samples, ["variable"], ["value"], horizon_ns=horizon_ns, rows=masters.count() * len(names))
     exact = F.when(F.col("match_ns") == F.col("ts_ns"), F.col("value"))
     return matched.select("ts_ns", "variable", "master", F.col("value").alias("latest"), exact.alias("exact"))
 

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beamline.operators.buckets import with_buckets
+from beamline.operators.joins import dealt
 
 
 def asof_backward(
@@ -42,13 +43,16 @@ def asof_backward(
     match_ts: str = "match_ns",
     bucket_ns: int | None = None,
     inclusive: bool = True,
+    rows: int = 0,
 ) -> DataFrame:
     """Each probe row gets the values of the latest sample of its series at or before it.
 
     ``probes`` keeps all its columns; ``value_cols`` of the matched sample
     are added (with ``prefix``) and its time as ``match_ts``.  Samples older
     than ``horizon_ns`` before the probe do not match.  With
-    ``inclusive=False`` a sample at the probe time does not match.
+    ``inclusive=False`` a sample at the probe time does not match.  ``rows``,
+    about how many samples and probes there are, keeps the tasks of large
+    joins small.
     """
     by = list(by)
     probe_cols = probes.columns
@@ -68,15 +72,18 @@ def asof_backward(
     both = with_buckets(s.unionByName(p, allowMissingColumns=True), by, "_t", bucket_ns)
 
     running = Window.partitionBy(*by, "_b").orderBy("_t", "_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_bucket = both.withColumn("_hit", F.last("_v", ignorenulls=True).over(running)).filter(
+    in_bucket = dealt(both, [*by, "_b"], rows).withColumn("_hit", F.last("_v", ignorenulls=True).over(running)).filter(
         F.col("_k") == F.lit(probe_kind)
     )
 
     # One summary row per (series, bucket) that holds samples or probes: its last sample, null for
     # buckets with probes only.  Carried forward, it seeds each bucket with the latest earlier sample.
-    summary = both.groupBy(*by, "_b").agg(
-        F.max_by("_v", F.when(F.col("_k") == F.lit(sample_kind), F.col("_t"))).alias("_last")
-    )
+    # Its numbers are taken one by one, because Spark would sort all rows to keep a struct.
+    at = F.when(F.col("_k") == F.lit(sample_kind), F.col("_t"))
+    held = {f"_v{i}": c for i, c in enumerate(value_cols)}
+    newest = both.groupBy(*by, "_b").agg(F.max(at).alias("_vt"), *[F.max_by(f"_v.{c}", at).alias(n) for n, c in held.items()])
+    last = F.struct(F.col("_vt").alias("t"), *[F.col(n).alias(c) for n, c in held.items()])
+    summary = newest.select(*by, "_b", F.when(F.col("_vt").isNotNull(), last).alias("_last"))
     earlier = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     seeds = summary.select(*by, "_b", F.last("_last", ignorenulls=True).over(earlier).alias("_seed"))
     matched = in_bucket.join(seeds, [*by, "_b"], "left").withColumn(

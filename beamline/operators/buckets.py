@@ -29,10 +29,14 @@ def source_bytes(df: DataFrame) -> int:
 
 
 def series_cuts(df: DataFrame, series: Sequence[str], ts: str, parts: int) -> DataFrame:
-    """``_cuts`` of each series with many rows: ``parts - 1`` quantiles of its times, from mergeable sketches."""
+    """``_cuts`` of each series with many rows: ``parts - 1`` quantiles of its times, from mergeable sketches.
+
+    Series are counted first: a task with sketches of very many series would sort all its rows instead.
+    """
+    busy = df.groupBy(*series).agg(F.count("*").alias("_n")).where(F.col("_n") > WHOLE_SERIES_ROWS).drop("_n")
     at = [i / parts for i in range(1, parts)]
     cuts = F.percentile_approx(ts, F.lit(at), 8 * parts)
-    return df.groupBy(*series).agg(F.count("*").alias("_n"), cuts.alias("_cuts")).where(F.col("_n") > WHOLE_SERIES_ROWS).drop("_n")
+    return df.join(materialized_broadcast(busy), list(series), "left_semi").groupBy(*series).agg(cuts.alias("_cuts"))
 
 
 def with_buckets(df: DataFrame, series: Sequence[str], ts: str, width_ns: int | None = None) -> DataFrame:
