@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from beamline.functions.times import NS_PER_HOUR, NS_PER_S, ns_to_day
 from beamline.operators.asof import asof_backward
-from beamline.operators.joins import checked_broadcast
+from beamline.operators.joins import checked_broadcast, dealt
 from beamline.operators.samples import VALUE_COLUMNS, dedup_samples
 from beamline.session import checkpoint_root
 
@@ -220,8 +220,9 @@ def exact_medians(values: DataFrame, series: str, value: str) -> DataFrame:
 def sampling_gaps(readings: DataFrame, factor: int = 10) -> DataFrame:
     """Stretches between neighbouring sample times of a variable over ``factor`` times as long as its median one."""
     checkpoint_root(readings.sparkSession)
-    times = readings.select("variable", "ts_ns").distinct()
-    pairs = asof_backward(times, times.withColumn("at", F.col("ts_ns")), ["variable"], ["at"], match_ts="start_ns", inclusive=False)
+    rows = readings.count()
+    times = dealt(readings.select("variable", "ts_ns"), ["variable", "ts_ns"], rows).distinct()
+    pairs = asof_backward(times, times.withColumn("at", F.col("ts_ns")), ["variable"], ["at"], match_ts="start_ns", inclusive=False, rows=2 * rows)
     known = pairs.where("start_ns is not null").select("variable", "start_ns", F.col("ts_ns").alias("end_ns"), (F.col("ts_ns") - F.col("start_ns")).alias("gap_ns"))
     gaps = known.checkpoint(eager=True)
     medians = exact_medians(gaps.select("variable", "gap_ns"), "variable", "gap_ns").withColumnRenamed("median", "median_ns")
