@@ -23,7 +23,8 @@ from beamline.llm.token_counts import check_model
 from beamline.llm.workers import worker_state
 from beamline.operators.joins import join_small
 
-SLICE_BYTES = 1 << 22  # of text that is aligned at once
+SLICE_BYTES = 1 << 20  # of text that is aligned at once
+MEMO_CHUNKS = 150_000  # that each of the two encoders remembers
 _SPACE = ord(" ")
 
 
@@ -31,7 +32,7 @@ class PlainEncoder(ChunkEncoder):
     """A: encodes special strings inside texts like any other; ``strings`` has each id's bytes."""
 
     def __init__(self, spec: str):
-        super().__init__(spec)
+        super().__init__(spec, MEMO_CHUNKS)
         self.tokenizer.encode_special_tokens = True
         special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special}
         self.added = [a for a in self.added if a not in special]
@@ -44,7 +45,7 @@ class PlainEncoder(ChunkEncoder):
 class PieceEncoder(ChunkMemo):
     """B: encodes texts that start with the model's own space; no piece crosses the start of a run of spaces."""
 
-    def __init__(self, model: bytes, limit: int = 500_000):
+    def __init__(self, model: bytes, limit: int = MEMO_CHUNKS):
         from sentencepiece import SentencePieceProcessor
 
         super().__init__({}, limit)

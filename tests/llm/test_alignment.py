@@ -86,3 +86,9 @@ def test_search_from_a_start():
     exact = np.searchsorted(ends, values)
     start = rng.integers(0, exact + 1)
     assert (alignment.first_not_below(values, ends, start) == exact).all()
+
+
+def test_both_encoders_together_remember_a_bounded_number_of_chunks():
+    with open(file_of("piece_bpe_32k.model"), "rb") as model:
+        aligner = alignment.Aligner(alignment.read_file(file_of("byte_bpe_50k.json")), model.read())
+    assert aligner.a.limit + aligner.b.limit <= 300_000
